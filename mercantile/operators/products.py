@@ -90,7 +90,7 @@ def product_kpis(product_sales_df: DataFrame) -> DataFrame:
     )
     per_km = F.when(F.col("distance_km") > 0, F.col("freight_value").cast("double") / F.col("distance_km"))
     item_kpis = product_sales_df.groupBy("product_id").agg(
-        F.any_value("category_en").alias("category_en"),
+        F.min("category_en").alias("category_en"),
         F.count(F.lit(1)).alias("units_sold"),
         lower_median("price").alias("median_price"),
         mean("price").alias("avg_price"),
