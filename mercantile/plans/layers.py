@@ -24,23 +24,31 @@ CORE_TABLES = (
 class Layers:
     """Lazily built tables of one marketplace snapshot.
 
-    ``raw_dir`` holds the nine raw tables. When ``core_dir`` is given, the
-    core tables are read from the Parquet tables a refresh wrote there
-    instead of being rebuilt from the raw tables.
+    ``raw_dir`` holds the nine raw tables; ``raw_overrides`` maps a raw
+    table to another location. When ``core_dir`` is given, the core tables
+    are read from the Parquet tables a refresh wrote there instead of being
+    rebuilt from the raw tables.
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str | None = None, core_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str | None = None,
+        core_dir: str | None = None,
+        raw_overrides: dict[str, str] | None = None,
+    ):
         if raw_dir is None and core_dir is None:
             raise ValueError("need raw_dir or core_dir")
         self.spark = spark
         self.raw_dir = raw_dir
         self.core_dir = core_dir
+        self.raw_overrides = raw_overrides
 
     @cached_property
     def raw(self) -> RawTables:
         if self.raw_dir is None:
             raise ValueError("no raw_dir given")
-        return RawTables(self.spark, self.raw_dir)
+        return RawTables(self.spark, self.raw_dir, self.raw_overrides)
 
     def _core(self, name: str, build) -> DataFrame:
         if self.core_dir is not None:

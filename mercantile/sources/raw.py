@@ -75,9 +75,14 @@ def raw_path(raw_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     """Read one raw table, keeping its declared columns in declared order."""
+    return read_raw_path(spark, raw_path(raw_dir, table), table)
+
+
+def read_raw_path(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read raw table ``table`` stored at ``path`` (a Parquet file or folder)."""
     if table not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {table!r}")
-    df = spark.read.parquet(raw_path(raw_dir, table))
+    df = spark.read.parquet(path)
     missing = [f.name for f in RAW_SCHEMAS[table] if f.name not in df.columns]
     if missing:
         raise ValueError(f"{table} lacks columns {missing}")
@@ -87,11 +92,14 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
 class RawTables:
     """Lazy access to the nine raw tables under one folder."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, overrides: dict[str, str] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.overrides = dict(overrides or {})
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in self.overrides:
+            return read_raw_path(self.spark, self.overrides[table], table)
         return read_raw(self.spark, self.raw_dir, table)
 
     @property

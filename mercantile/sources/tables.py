@@ -58,6 +58,19 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files with a header row, keeping text exactly (edge spaces, quotes, line breaks)."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
+    )
+
+
 def export_scores(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list | None = None) -> None:
     """Export a score table for other tools as Parquet or CSV with a header row.
 
@@ -65,11 +78,10 @@ def export_scores(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list
     a range-partitioned global sort, so file order follows row order.
     """
     out = df.orderBy(*sort_by) if sort_by else df
-    writer = out.write.mode("overwrite")
     if fmt == "parquet":
-        writer.parquet(path)
+        out.write.mode("overwrite").parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        write_csv(out, path)
     else:
         raise ValueError(f"unsupported export format {fmt!r}")
 
