@@ -24,6 +24,10 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
 def parse_time_text(c: str | Column) -> Column:
     """Parse ``YYYY-M-D H:M:S`` text (after trimming spaces) to a timestamp.
 
@@ -31,7 +35,15 @@ def parse_time_text(c: str | Column) -> Column:
     impossible dates such as month 13 or Feb 29 of a common year -- gives
     NULL instead of failing, so one bad value never stops a load.
     """
-    text = F.trim(_col(c))
+    if isinstance(c, str):
+        text = f"trim({_sql_name(c)})"
+        pattern = TIME_TEXT_PATTERN.replace("\\", "\\\\")
+        parts = [f"CAST(regexp_extract({text}, '{pattern}', {i}) AS INT)" for i in range(1, 7)]
+        return F.expr(
+            f"CASE WHEN {text} RLIKE '{pattern}' AND {parts[5]} < 60 "
+            f"THEN try_make_timestamp_ntz({', '.join(parts)}) END"
+        )
+    text = F.trim(c)
     parts = [F.regexp_extract(text, TIME_TEXT_PATTERN, i).cast("int") for i in range(1, 7)]
     year, month, day, hour, minute, second = parts
     return F.when(
@@ -51,7 +63,14 @@ def strict_cast(c: str | Column, data_type: str, what: str) -> Column:
     NULL stays NULL. Unlike a plain cast this does not depend on the
     session's ANSI setting: bad numbers must never turn silently into NULL.
     """
-    col = _col(c)
+    if isinstance(c, str):
+        name = _sql_name(c)
+        message = "'malformed " + what.replace("'", "") + ": '"
+        return F.expr(
+            f"CASE WHEN {name} IS NULL THEN CAST(NULL AS {data_type}) ELSE coalesce(try_cast({name} AS {data_type}), "
+            f"CAST(raise_error(concat({message}, CAST({name} AS STRING))) AS {data_type})) END"
+        )
+    col = c
     return F.when(col.isNull(), F.lit(None).cast(data_type)).otherwise(
         F.coalesce(
             col.try_cast(data_type),

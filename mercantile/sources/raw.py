@@ -79,14 +79,14 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
 
 
 def read_raw_path(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read raw table ``table`` stored at ``path`` (a Parquet file or folder)."""
+    """Read raw table ``table`` stored at ``path`` (a Parquet file or folder).
+
+    The declared schema is given to the reader, so no file footer is read
+    while the job is planned; Parquet matches columns by name.
+    """
     if table not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {table!r}")
-    df = spark.read.parquet(path)
-    missing = [f.name for f in RAW_SCHEMAS[table] if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"{table} lacks columns {missing}")
-    return df.select(*[f.name for f in RAW_SCHEMAS[table]])
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
 
 
 class RawTables:
