@@ -59,7 +59,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, target_dir: str, export_dir:
     written = write_core_layer(spark, raw_dir, target)
     layers = Layers(spark, core_dir=target)
     mart_path = f"{target}/sales_with_distance"
-    replace_table(layers.sales_with_distance, mart_path)
+    # Score from the written mart, so the item joins run once per refresh.
+    layers.sales_with_distance = replace_table(layers.sales_with_distance, mart_path)
     written["sales_with_distance"] = mart_path
 
     scores = {
