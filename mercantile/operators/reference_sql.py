@@ -357,6 +357,19 @@ FROM ({SELLER_SCORES_SQL}) s LEFT JOIN raw_sellers cs ON cs.seller_id = s.seller
 FROM (SELECT *, CAST(row_number() OVER (PARTITION BY category_en ORDER BY overall_product_score DESC, product_id)
                      AS BIGINT) AS rank_in_category
       FROM ({PRODUCT_SCORES_SQL}) p) WHERE rank_in_category <= 3""",
+    "category_scores": f"""SELECT category_en, CAST(count(*) AS BIGINT) AS products,
+       quantile_disc(overall_product_score, 0.5) AS median_score,
+       avg(CASE WHEN product_tier = 'HERO' THEN 1e0 ELSE 0e0 END) AS hero_share,
+       avg(CASE WHEN product_tier = 'RISKY' THEN 1e0 ELSE 0e0 END) AS risky_share
+FROM ({PRODUCT_SCORES_SQL}) p GROUP BY category_en""",
+    "late_delivery_by_route": _select(f"{CORE_CTES}, {SELLER_CTES}", """SELECT upper(trim(s.seller_state)) AS seller_state,
+       upper(trim(c.customer_state)) AS customer_state, CAST(count(*) AS BIGINT) AS deliveries,
+       avg(CASE WHEN so.delivery_delay_days > 0 THEN 1e0 ELSE 0e0 END) AS late_rate,
+       CAST(avg(so.delivery_delay_days) AS DOUBLE) AS avg_delay_days
+FROM seller_orders so JOIN orders_enriched o ON o.order_id = so.order_id
+LEFT JOIN core_customers c ON c.customer_id = o.customer_id
+LEFT JOIN core_sellers s ON s.seller_id = so.seller_id
+WHERE so.delivery_delay_days IS NOT NULL GROUP BY 1, 2"""),
     "customer_rfm": _select(f"{CORE_CTES}, {_customer_rfm_cte()}", "SELECT * FROM customer_rfm"),
     "customer_scores": CUSTOMER_SCORES_SQL,
     "customer_scores_by_person": _customer_scores_sql(

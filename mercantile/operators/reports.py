@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercantile.functions.columns import mean, normalized_label, share
+from mercantile.functions.columns import lower_median, mean, normalized_label, share
+from mercantile.functions.ranking import percent_ranks, rank_column
 
 
 def monthly_sales_summary(sales: DataFrame) -> DataFrame:
@@ -146,10 +147,43 @@ def seller_tiers_by_state(seller_scores: DataFrame, core_sellers: DataFrame) ->
     return rows.groupBy("seller_state", "seller_tier").agg(F.count(F.lit(1)).alias("sellers"))
 
 
+def late_delivery_by_route(
+    seller_orders: DataFrame, core_customers: DataFrame, core_sellers: DataFrame, orders_enriched: DataFrame
+) -> DataFrame:
+    """Delivery per route (seller state -> customer state) over delivered (seller, order) pairs.
+
+    A route's share of late deliveries and its mean delay show where slow
+    shipping comes from; states are trimmed and upper-cased, NULL when the
+    account or seller is unknown.
+    """
+    c = core_customers.select(F.col("customer_id").alias("_c_id"), normalized_label("customer_state").alias("customer_state"))
+    s = core_sellers.select(F.col("seller_id").alias("_s_id"), normalized_label("seller_state").alias("seller_state"))
+    orders = orders_enriched.select("order_id", "customer_id")
+    rows = (
+        seller_orders.where(F.col("delivery_delay_days").isNotNull())
+        .join(orders, "order_id", "inner")
+        .join(c, F.col("customer_id") == F.col("_c_id"), "left")
+        .join(s, F.col("seller_id") == F.col("_s_id"), "left")
+    )
+    return rows.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        share(F.col("delivery_delay_days") > 0).alias("late_rate"),
+        mean("delivery_delay_days").alias("avg_delay_days"),
+    )
+
+
+def category_scores(product_scores: DataFrame) -> DataFrame:
+    """Per category (NULL is one group): scored products, median overall score, HERO and RISKY shares."""
+    return product_scores.groupBy("category_en").agg(
+        F.count(F.lit(1)).alias("products"),
+        lower_median("overall_product_score").alias("median_score"),
+        share(F.col("product_tier") == "HERO").alias("hero_share"),
+        share(F.col("product_tier") == "RISKY").alias("risky_share"),
+    )
+
+
 def item_price_percent_rank(core_order_items: DataFrame, rank_method: str = "auto") -> DataFrame:
     """Every sold unit with the percent rank of its price among all sold units."""
-    from mercantile.functions.ranking import percent_ranks, rank_column
-
     items = core_order_items.select("order_id", "order_item_id", "seller_id", "price")
     ranked = percent_ranks(items, ["price"], method=rank_method)
     return ranked.select(

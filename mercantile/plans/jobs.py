@@ -243,6 +243,17 @@ def review_by_delay_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.review_by_delay_days(layers.orders_enriched, layers.reviews_latest)
 
 
+def late_delivery_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
+    layers = _layers(spark, raw_dir)
+    return reports.late_delivery_by_route(
+        layers.seller_orders, layers.core_customers, layers.core_sellers, layers.orders_enriched
+    )
+
+
+def category_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.category_scores(product_scores(spark, raw_dir))
+
+
 def item_price_percent_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.item_price_percent_rank(_layers(spark, raw_dir).core_order_items)
 
