@@ -306,6 +306,52 @@ def _distribution(scores_sql: str, col: str) -> str:
 FROM ({scores_sql}) s GROUP BY {col}"""
 
 
+_FIRST_COLUMNS = {
+    "raw_orders": "order_id", "raw_order_items": "order_id", "raw_payments": "order_id",
+    "raw_reviews": "review_id", "raw_products": "product_id",
+    "raw_category_translation": "product_category_name", "raw_customers": "customer_id",
+    "raw_sellers": "seller_id", "raw_geolocation": "geolocation_zip_code_prefix",
+}
+
+
+def _quality_report_sql() -> str:
+    parts = []
+    for table, first in _FIRST_COLUMNS.items():
+        parts.append(f"SELECT '{table}' AS table_name, 'rows' AS check_name, count(*) AS bad_rows FROM {table}")
+        parts.append(f"SELECT '{table}', 'repeated_rows', (SELECT count(*) FROM {table}) "
+                     f"- (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))")
+        parts.append(f"SELECT '{table}', 'null_first_column', count(*) FILTER (WHERE {first} IS NULL) FROM {table}")
+
+    def dangling(table: str, column: str, ref: str, ref_column: str) -> str:
+        return (f"(SELECT count(*) FROM {table} t WHERE NOT EXISTS "
+                f"(SELECT 1 FROM {ref} r WHERE r.{ref_column} = t.{column}))")
+
+    geo = "(SELECT DISTINCT CAST(geolocation_zip_code_prefix AS BIGINT) AS z FROM raw_geolocation)"
+    parts += [
+        f"SELECT 'raw_orders', 'unknown_customer', {dangling('raw_orders', 'customer_id', 'raw_customers', 'customer_id')}",
+        "SELECT 'raw_orders', 'delivered_before_purchase', count(*) FILTER "
+        "(WHERE order_delivered_customer_date < order_purchase_timestamp) FROM raw_orders",
+        f"SELECT 'raw_order_items', 'unknown_order', {dangling('raw_order_items', 'order_id', 'raw_orders', 'order_id')}",
+        f"SELECT 'raw_order_items', 'unknown_product', {dangling('raw_order_items', 'product_id', 'raw_products', 'product_id')}",
+        f"SELECT 'raw_order_items', 'unknown_seller', {dangling('raw_order_items', 'seller_id', 'raw_sellers', 'seller_id')}",
+        f"SELECT 'raw_order_items', 'unparsed_time', count(*) FILTER (WHERE {_unparsed('shipping_limit_date')}) "
+        "FROM raw_order_items",
+        f"SELECT 'raw_reviews', 'unknown_order', {dangling('raw_reviews', 'order_id', 'raw_orders', 'order_id')}",
+        "SELECT 'raw_reviews', 'null_score', count(*) FILTER (WHERE review_score IS NULL) FROM raw_reviews",
+        f"SELECT 'raw_reviews', 'unparsed_time', count(*) FILTER (WHERE {_unparsed('review_creation_date')} "
+        f"OR {_unparsed('review_answer_timestamp')}) FROM raw_reviews",
+        "SELECT 'raw_products', 'untranslated_category', count(*) FROM raw_products p "
+        "WHERE product_category_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_category_translation t "
+        "WHERE t.product_category_name = p.product_category_name)",
+        f"SELECT 'raw_customers', 'unlocated_zip', count(*) FROM raw_customers c WHERE NOT EXISTS "
+        f"(SELECT 1 FROM {geo} g WHERE g.z = CAST(c.customer_zip_code_prefix AS BIGINT))",
+        f"SELECT 'raw_sellers', 'unlocated_zip', count(*) FROM raw_sellers s WHERE NOT EXISTS "
+        f"(SELECT 1 FROM {geo} g WHERE g.z = CAST(s.seller_zip_code_prefix AS BIGINT))",
+    ]
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT table_name, check_name, CAST(bad_rows AS BIGINT) AS bad_rows FROM ({body})"
+
+
 SELLER_SCORES_SQL = _seller_scores_sql()
 PRODUCT_SCORES_SQL = _product_scores_sql()
 CUSTOMER_SCORES_SQL = _customer_scores_sql()
@@ -424,6 +470,7 @@ FROM core_order_items"""),
             THEN corr(CAST(review_score AS DOUBLE), CAST({d} AS DOUBLE)) END AS correlation
 FROM sales_with_distance"""
         for d in ("distance_km", "freight_value", "price", "delivery_delay_days", "leadtime_days"))),
+    "raw_quality_report": _quality_report_sql(),
     "orphan_order_items": _select(CORE_CTES, """SELECT * FROM core_order_items i
 WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = i.order_id)"""),
     "untranslated_categories": """SELECT product_category_name, CAST(count(*) AS BIGINT) AS products FROM raw_products p
