@@ -25,11 +25,17 @@ from mercantile.plans.layers import Layers
 from mercantile.plans.refresh import default_target
 from mercantile.sources.raw import RAW_SCHEMAS, read_raw
 from mercantile.sources.tables import replace_table
-from mercantile.streaming import order_state
+from pyspark import cloudpickle
+
+from mercantile.streaming import order_state, order_steps
 from mercantile.streaming.sources import latest_per_key, read_batches, run_available, stream_raw, write_batch
 
 STREAMED_TABLES = ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews")
 
+# The per-order steps travel to the Python workers with the job, so the
+# package need not be installed on every executor.
+cloudpickle.register_pickle_by_value(order_steps)
+
 
 def _target(spark: SparkSession, job: str, raw_dir: str) -> str:
     tag = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -143,7 +149,7 @@ def daily_revenue_into(spark: SparkSession, raw_dir: str, target_dir: str, max_f
     log = f"{target_dir.rstrip('/')}/daily_deltas"
     events = _events(spark, raw_dir, ("raw_orders", "raw_order_items"), max_files)
     deltas = events.groupBy("order_id").applyInPandasWithState(
-        order_state.revenue_step, order_state.REVENUE_OUTPUT, order_state.REVENUE_STATE, "append",
+        order_steps.revenue_step, order_steps.REVENUE_OUTPUT, order_steps.REVENUE_STATE, "append",
         GroupStateTimeout.NoTimeout,
     )
 
@@ -178,7 +184,7 @@ def seller_reliability_into(spark: SparkSession, raw_dir: str, target_dir: str,
     log = f"{target_dir.rstrip('/')}/reliability_deltas"
     events = _events(spark, raw_dir, ("raw_orders", "raw_order_items", "raw_reviews"), max_files)
     deltas = events.groupBy("order_id").applyInPandasWithState(
-        order_state.reliability_step, order_state.RELIABILITY_OUTPUT, order_state.RELIABILITY_STATE, "append",
+        order_steps.reliability_step, order_steps.RELIABILITY_OUTPUT, order_steps.RELIABILITY_STATE, "append",
         GroupStateTimeout.NoTimeout,
     )
     measures = ["d_orders", "d_late", "d_delay_sum", "d_delay_n", "d_review_sum", "d_review_n"]
@@ -190,7 +196,7 @@ def seller_reliability_into(spark: SparkSession, raw_dir: str, target_dir: str,
         deltas.writeStream.outputMode("append").foreachBatch(write)
         .option("checkpointLocation", _checkpoint(target_dir, "seller_reliability"))
     )
-    rows = read_batches(spark, log, order_state.RELIABILITY_OUTPUT)
+    rows = read_batches(spark, log, order_steps.RELIABILITY_OUTPUT)
     t = rows.groupBy("seller_id").agg(*[F.sum(m).alias(m) for m in measures])
     return t.where(F.col("d_orders") > 0).select(
         "seller_id",
@@ -213,7 +219,7 @@ def sales_rows_into(spark: SparkSession, raw_dir: str, target_dir: str, max_file
     log = f"{target_dir.rstrip('/')}/sales_changelog"
     events = _events(spark, raw_dir, STREAMED_TABLES, max_files)
     rows = events.groupBy("order_id").applyInPandasWithState(
-        order_state.sales_step, order_state.SALES_OUTPUT, order_state.SALES_STATE, "append",
+        order_steps.sales_step, order_steps.SALES_OUTPUT, order_steps.SALES_STATE, "append",
         GroupStateTimeout.NoTimeout,
     )
     products = core.core_products(read_raw(spark, raw_dir, "raw_products"),

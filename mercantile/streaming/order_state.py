@@ -7,17 +7,12 @@ stream of tagged events keyed by ``order_id`` and fed to
 checkpoints each key's state, so the Python here only handles the events of
 one order at a time.
 
-Each step keeps what its job needs about the order and emits *changes*:
-either additive deltas (the new contribution of the order minus the one it
-made before) or the order's complete current rows.
+This module turns each raw stream into tagged events; the per-order steps
+live in :mod:`mercantile.streaming.order_steps`.
 """
 
 from __future__ import annotations
 
-import json
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,164 +101,3 @@ def review_events(raw_reviews: DataFrame) -> DataFrame:
         "review_score": F.col("review_score"),
         "answered": F.date_format("review_answered_ts", "yyyy-MM-dd HH:mm:ss"),
     })
-
-
-def _value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if v is pd.NA or v is pd.NaT:
-        return None
-    return v
-
-
-def _int(v):
-    v = _value(v)
-    return None if v is None else int(v)
-
-
-def _review_key(row) -> list:
-    """Latest answer time wins (NULL loses), then larger review_id, then larger score (NULL loses)."""
-    answered, score = _value(row.answered), _int(row.review_score)
-    return [answered is not None, answered or "", _value(row.review_id) or "", score is not None,
-            score if score is not None else 0, score]
-
-
-def _load(state, empty: dict) -> dict:
-    return json.loads(state.get[0]) if state.exists else empty
-
-
-def _apply_common(st: dict, row) -> None:
-    kind = row.kind
-    if kind == "order":
-        st["order"] = {
-            "customer_id": _value(row.customer_id),
-            "purchase_date": _value(row.purchase_date),
-            "purchase_year": _int(row.purchase_year),
-            "purchase_month": _int(row.purchase_month),
-            "leadtime_days": _int(row.leadtime_days),
-            "delivery_delay_days": _int(row.delivery_delay_days),
-        }
-    elif kind == "review":
-        key = _review_key(row)
-        if st.get("review") is None or key[:5] > st["review"][:5]:
-            st["review"] = key
-
-
-# --- seller reliability: deltas per seller -------------------------------------------------
-
-RELIABILITY_STATE = "state string"
-RELIABILITY_OUTPUT = (
-    "seller_id string, d_orders bigint, d_late bigint, d_delay_sum bigint, d_delay_n bigint, "
-    "d_review_sum bigint, d_review_n bigint"
-)
-
-
-def _reliability_contribution(st: dict) -> dict:
-    order = st.get("order")
-    if order is None:
-        return {}
-    delay = order["delivery_delay_days"]
-    score = st["review"][5] if st.get("review") else None
-    part = (1, 1 if delay is not None and delay > 0 else 0, delay or 0, 0 if delay is None else 1,
-            score or 0, 0 if score is None else 1)
-    return {seller: part for seller in st["sellers"]}
-
-
-def reliability_step(key, batches, state):
-    st = _load(state, {"order": None, "sellers": [], "review": None})
-    before = _reliability_contribution(st)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            _apply_common(st, row)
-            if row.kind == "item":
-                seller = _value(row.seller_id)
-                if seller not in st["sellers"]:
-                    st["sellers"].append(seller)
-    after = _reliability_contribution(st)
-    state.update((json.dumps(st),))
-    rows = []
-    for seller in set(before) | set(after):
-        old, new = before.get(seller, (0,) * 6), after.get(seller, (0,) * 6)
-        delta = tuple(n - o for n, o in zip(new, old))
-        if any(delta):
-            rows.append((seller, *delta))
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in RELIABILITY_OUTPUT.split(", ")])
-
-
-# --- daily revenue: deltas per purchase day ----------------------------------------------------
-
-REVENUE_STATE = "state string"
-REVENUE_OUTPUT = "purchase_date string, d_items bigint, d_orders bigint, d_revenue_cents bigint"
-
-
-def _revenue_contribution(st: dict) -> dict:
-    order = st.get("order")
-    if order is None or st["items"] == 0:
-        return {}
-    return {order["purchase_date"]: (st["items"], 1, st["cents"])}
-
-
-def revenue_step(key, batches, state):
-    st = _load(state, {"order": None, "items": 0, "cents": 0})
-    before = _revenue_contribution(st)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            _apply_common(st, row)
-            if row.kind == "item":
-                st["items"] += 1
-                st["cents"] += _int(row.price_cents) or 0
-    after = _revenue_contribution(st)
-    state.update((json.dumps(st),))
-    rows = []
-    for day in set(before) | set(after):
-        old, new = before.get(day, (0, 0, 0)), after.get(day, (0, 0, 0))
-        delta = tuple(n - o for n, o in zip(new, old))
-        if any(delta):
-            rows.append((day, *delta))
-    yield pd.DataFrame(rows, columns=["purchase_date", "d_items", "d_orders", "d_revenue_cents"])
-
-
-# --- sales rows: the order's complete current rows ----------------------------------------------
-
-SALES_STATE = "state string"
-SALES_OUTPUT = (
-    "order_id string, customer_id string, purchase_date string, purchase_year bigint, purchase_month bigint, "
-    "order_item_id bigint, product_id string, seller_id string, price_cents bigint, freight_cents bigint, "
-    "payment_cents bigint, payment_types string, max_installments bigint, leadtime_days bigint, "
-    "delivery_delay_days bigint, review_score bigint"
-)
-_SALES_COLUMNS = [c.split()[0] for c in SALES_OUTPUT.split(", ")]
-
-
-def sales_step(key, batches, state):
-    st = _load(state, {"order": None, "items": [], "pay_cents": None, "pay_types": [], "pay_inst": None,
-                       "review": None})
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            _apply_common(st, row)
-            if row.kind == "item":
-                st["items"].append([_int(row.order_item_id), _value(row.product_id), _value(row.seller_id),
-                                    _int(row.price_cents), _int(row.freight_cents)])
-            elif row.kind == "payment":
-                cents = _int(row.payment_cents)
-                if cents is not None:
-                    st["pay_cents"] = (st["pay_cents"] or 0) + cents
-                ptype = _value(row.payment_type)
-                if ptype is not None and ptype not in st["pay_types"]:
-                    st["pay_types"].append(ptype)
-                inst = _int(row.payment_installments)
-                if inst is not None:
-                    st["pay_inst"] = inst if st["pay_inst"] is None else max(st["pay_inst"], inst)
-    state.update((json.dumps(st),))
-    order = st["order"]
-    rows = []
-    if order is not None:
-        types = ",".join(sorted(st["pay_types"], key=lambda s: s.encode("utf-8"))) or None
-        score = st["review"][5] if st.get("review") else None
-        for item_id, product, seller, price, freight in st["items"]:
-            rows.append((key[0], order["customer_id"], order["purchase_date"], order["purchase_year"],
-                         order["purchase_month"], item_id, product, seller, price, freight, st["pay_cents"],
-                         types, st["pay_inst"], order["leadtime_days"], order["delivery_delay_days"], score))
-    yield pd.DataFrame(rows, columns=_SALES_COLUMNS)
