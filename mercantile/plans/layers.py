@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercantile.operators import core, customers, marts, products, sellers
 from mercantile.sources.raw import RawTables
+from mercantile.sources.tables import replace_view
 
 CORE_TABLES = (
     "core_orders", "core_order_items", "core_payments", "core_reviews",
     "core_products", "core_customers", "core_sellers", "geo_zip_centroids",
 )
+VIEWS = ("reviews_latest", "orders_enriched", "payments_by_order", "sales", "sales_with_distance")
 
 
 class Layers:
@@ -95,6 +97,14 @@ class Layers:
             raise KeyError(name)
         return getattr(self, name)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the core tables and the order and sales views as session views."""
+        names = []
+        for name in CORE_TABLES + VIEWS:
+            replace_view(getattr(self, name), prefix + name)
+            names.append(prefix + name)
+        return names
+
     # Order features and marts.
     @cached_property
     def reviews_latest(self) -> DataFrame:

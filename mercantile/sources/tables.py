@@ -58,6 +58,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def replace_view(df: DataFrame, name: str) -> DataFrame:
+    """Create or replace the session view ``name``, so SQL users can query the DataFrame."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header row, keeping text exactly (edge spaces, quotes, line breaks)."""
     (

@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from mercantile.plans import refresh
+from mercantile.functions.columns import parse_time_text
+from mercantile.plans import jobs, refresh
+from mercantile.plans.layers import Layers
 from mercantile.sources.csv_files import load_raw_files, read_raw_csv
 from mercantile.sources.raw import RAW_SCHEMAS, RAW_TABLES
 from mercantile.sources.tables import write_csv
@@ -45,15 +47,11 @@ def test_load_raw_files_counts_and_types(spark, data_dir, scratch):
 def test_malformed_number_fails_the_job(spark, scratch):
     rows = [("c1", "u1", "01037", "city", "SP"), ("c2", "u2", "12x45", "city", "SP")]
     spark.createDataFrame(rows, RAW_SCHEMAS["raw_customers"]).write.parquet(str(scratch / "raw_customers.parquet"))
-    from mercantile.plans import jobs
-
     with pytest.raises(Exception, match="malformed"):
         jobs.core_customers(spark, str(scratch)).collect()
 
 
 def test_unparseable_time_becomes_null(spark):
-    from mercantile.functions.columns import parse_time_text
-
     # Made-up deadline texts, valid and malformed.
     texts = ["2022-03-07 10:11:12", " 2022-3-7 1:2:3 ", "2022-03-07", "2022-03-07 10:11:12.5", "2022/03/07 10:11:12",
              "2022-13-01 00:00:00", "2021-02-29 00:00:00", "n/a", "", "2022-03-07T10:11:12", "22-03-07 10:11:12",
@@ -77,10 +75,16 @@ def test_full_refresh_writes_and_exports(spark, data_dir, scratch):
     raw = str(data_dir / "sf0.001")
     counts = {r["table_name"]: r["row_count"] for r in refresh.full_refresh(spark, raw, str(scratch)).collect()}
     assert len(counts) == 12
-    from mercantile.plans import jobs
-
     assert counts["customer_scores"] == jobs.customer_scores(spark, raw).count()
     assert counts["sales_with_distance"] == jobs.sales_with_distance(spark, raw).count()
     exported = spark.read.option("header", True).csv(str(scratch / "exports" / "customer_scores.csv"))
     assert exported.count() == counts["customer_scores"]
     assert "customer_value_score" in exported.columns
+
+
+def test_register_views_for_sql(spark, data_dir):
+    layers = Layers(spark, str(data_dir / "sf0.001"))
+    names = layers.register_views(prefix="mk_")
+    assert "mk_sales_with_distance" in names
+    via_sql = spark.sql("SELECT count(*) AS n FROM mk_sales").first()["n"]
+    assert via_sql == layers.sales.count()
