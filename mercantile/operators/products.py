@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercantile.functions.columns import lower_median, mean, round_cents, round_half_away, share
@@ -71,27 +71,36 @@ def product_customer_orders(product_sales_df: DataFrame) -> DataFrame:
 
 
 def product_kpis(product_sales_df: DataFrame) -> DataFrame:
-    """Thirteen KPIs per product over its item rows (repeated rows count).
-
-    Distinct orders and customers come from the (product, customer) grain:
-    an order has one customer, so a product's distinct orders are the sum of
-    its customers' distinct orders. This avoids expanding every item row
-    once per DISTINCT aggregate. The item-grain KPIs are one aggregation;
-    both sides are keyed by ``product_id`` and join on that partitioning.
+    """Thirteen KPIs per product over its item rows (repeated rows count), in one pass.
+
+    The rows are spread by (product, customer), so a very popular product is
+    split across its customers. Within each (product, customer) group a
+    dense rank over ``order_id`` counts the distinct orders; the group's
+    first row carries that count, which sums to the product's distinct
+    orders because an order has one customer. One aggregation per product
+    then yields every KPI; the item mart is computed once, not once per
+    DISTINCT aggregate or per branch.
     """
-    per_customer = product_sales_df.groupBy("product_id", "customer_id").agg(
-        F.count_distinct("order_id").alias("cust_orders_prod"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    reach = per_customer.groupBy("product_id").agg(
-        F.sum("cust_orders_prod").alias("orders"),
-        F.count("customer_id").alias("customers"),
-        F.sum(F.when(F.col("cust_orders_prod") >= 2, F.col("rows")).otherwise(F.lit(0))).alias("repeat_rows"),
-    )
+    pc = Window.partitionBy("product_id", "customer_id")
+    in_order = pc.orderBy("order_id")
     per_km = F.when(F.col("distance_km") > 0, F.col("freight_value").cast("double") / F.col("distance_km"))
-    item_kpis = product_sales_df.groupBy("product_id").agg(
+    rows = (
+        product_sales_df.repartition("product_id", "customer_id")
+        .select(
+            "product_id", "customer_id", "category_en", "price", "review_score", "delivery_delay_days",
+            per_km.alias("_per_km"), "vol_cm3",
+            F.dense_rank().over(in_order).alias("_order_rank"),
+            F.row_number().over(in_order).alias("_row"),
+        )
+        .withColumn("_cust_orders", F.max("_order_rank").over(pc))
+    )
+    first_of_customer = F.col("_row") == 1
+    kpis = rows.groupBy("product_id").agg(
         F.min("category_en").alias("category_en"),
         F.count(F.lit(1)).alias("units_sold"),
+        F.sum(F.when(first_of_customer, F.col("_cust_orders"))).cast("bigint").alias("orders"),
+        F.count(F.when(first_of_customer & F.col("customer_id").isNotNull(), F.lit(1))).alias("customers"),
+        F.count(F.when(F.col("customer_id").isNotNull() & (F.col("_cust_orders") >= 2), F.lit(1))).alias("repeat_rows"),
         lower_median("price").alias("median_price"),
         mean("price").alias("avg_price"),
         F.stddev_samp(F.col("price").cast("double")).alias("price_volatility"),
@@ -99,18 +108,12 @@ def product_kpis(product_sales_df: DataFrame) -> DataFrame:
         share(F.col("review_score") <= 2).alias("bad_review_rate"),
         mean("delivery_delay_days").alias("avg_delay_days"),
         share(F.col("delivery_delay_days") > 0).alias("late_rate"),
-        F.avg(per_km).alias("avg_freight_per_km"),
+        F.avg("_per_km").alias("avg_freight_per_km"),
         F.avg("vol_cm3").alias("avg_vol_cm3"),
     )
-    return (
-        item_kpis.join(reach, "product_id", "inner")
-        .withColumn("orders", F.col("orders").cast("bigint"))
-        .withColumn(
-            "repeat_customer_rate",
-            F.try_divide(F.col("repeat_rows").cast("double"), F.col("customers").cast("double")),
-        )
-        .select(*PRODUCT_KPI_COLUMNS)
-    )
+    return kpis.withColumn(
+        "repeat_customer_rate", F.try_divide(F.col("repeat_rows").cast("double"), F.col("customers").cast("double"))
+    ).select(*PRODUCT_KPI_COLUMNS)
 
 
 def category_median_prices(kpis: DataFrame) -> DataFrame:

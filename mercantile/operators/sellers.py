@@ -84,6 +84,48 @@ def seller_quality(core_order_items: DataFrame, latest_reviews: DataFrame) -> Da
     )
 
 
+def seller_order_kpis(core_order_items: DataFrame, orders_enriched: DataFrame, latest_reviews: DataFrame) -> DataFrame:
+    """Reliability and quality KPIs of every seller from one pass over its items.
+
+    Items join their order (left, so items of unknown orders still count
+    for quality) and the latest review on ``order_id``, then collapse to
+    (seller, order) totals on that same partitioning. Reliability reads the
+    known orders, quality every item; all sums are exact integers, so the
+    rates equal those of :func:`seller_reliability` and
+    :func:`seller_quality`. Sellers with no known order get
+    ``orders_served = 0``.
+    """
+    items = core_order_items.select("order_id", "seller_id")
+    orders = orders_enriched.select("order_id", "delivery_delay_days", F.lit(True).alias("_known"))
+    per_order = (
+        items.join(orders, "order_id", "left")
+        .join(latest_reviews.select("order_id", "review_score"), "order_id", "left")
+        .groupBy("seller_id", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.any_value("_known").alias("known"),
+            F.any_value("delivery_delay_days").alias("delay"),
+            F.any_value("review_score").alias("review"),
+        )
+    )
+    known = F.col("known").isNotNull()
+    reviewed = F.col("review").isNotNull()
+    return per_order.groupBy("seller_id").agg(
+        F.count_if(known).alias("orders_served"),
+        F.try_divide(F.count_if(known & (F.col("delay") > 0)).cast("double"), F.count_if(known).cast("double"))
+        .alias("late_rate"),
+        F.try_divide(F.sum(F.when(known, F.col("delay"))).cast("double"),
+                     F.count(F.when(known, F.col("delay"))).cast("double")).alias("avg_delay_days"),
+        F.try_divide(F.sum(F.when(known, F.col("review"))).cast("double"),
+                     F.count(F.when(known, F.col("review"))).cast("double")).alias("seller_overall_review"),
+        F.sum("items").alias("units_sold"),
+        F.try_divide(F.sum(F.when(reviewed, F.col("review") * F.col("items"))).cast("double"),
+                     F.sum(F.when(reviewed, F.col("items"))).cast("double")).alias("prod_avg_review"),
+        (F.sum(F.when(F.col("review") <= 2, F.col("items")).otherwise(F.lit(0))).cast("double")
+         / F.sum("items").cast("double")).alias("bad_review_rate"),
+    )
+
+
 def seller_product_prices(core_order_items: DataFrame) -> DataFrame:
     """Per seller and product: mean unit price and units sold."""
     return core_order_items.groupBy("seller_id", "product_id").agg(
@@ -134,16 +176,18 @@ def seller_shipping(sales_with_distance: DataFrame) -> DataFrame:
 
 
 def seller_metrics(
-    reliability: DataFrame, quality: DataFrame, price: DataFrame, shipping: DataFrame, min_orders: int = 20
+    order_kpis: DataFrame, price: DataFrame, shipping: DataFrame, min_orders: int = 20
 ) -> DataFrame:
     """All seller KPIs side by side for sellers with at least ``min_orders`` orders.
 
-    All four inputs are aggregates keyed by ``seller_id``, so the joins line
-    up on one partitioning.
+    ``order_kpis`` comes from :func:`seller_order_kpis`. All inputs are
+    aggregates keyed by ``seller_id``, so the joins line up on one
+    partitioning.
     """
+    if min_orders < 1:
+        raise ValueError("min_orders must be at least 1: a seller needs an order to be rated")
     return (
-        reliability.where(F.col("orders_served") >= min_orders)
-        .join(quality, "seller_id", "left")
+        order_kpis.where(F.col("orders_served") >= min_orders)
         .join(price, "seller_id", "left")
         .join(shipping, "seller_id", "left")
         .select(

@@ -170,10 +170,13 @@ class Layers:
     def seller_shipping(self) -> DataFrame:
         return sellers.seller_shipping(self.sales_with_distance)
 
+    @cached_property
+    def seller_order_kpis(self) -> DataFrame:
+        return sellers.seller_order_kpis(self.core_order_items, self.orders_enriched, self.reviews_latest)
+
     def seller_metrics(self, min_orders: int = 20) -> DataFrame:
         return sellers.seller_metrics(
-            self.seller_reliability, self.seller_quality, self.seller_price_fairness,
-            self.seller_shipping, min_orders,
+            self.seller_order_kpis, self.seller_price_fairness, self.seller_shipping, min_orders,
         )
 
     # Product KPIs.
