@@ -72,7 +72,7 @@ def core_products(raw_products: DataFrame, translation: DataFrame) -> DataFrame:
 
     The category name must match exactly. A name listed twice in the
     translation yields two rows for each of its products, as a lookup join
-    does. The translation table is a small fixed reference table; Spark's
+    does. The translation table is a small fixed lookup table; Spark's
     size estimate lets it broadcast it.
     """
     t = translation.select(

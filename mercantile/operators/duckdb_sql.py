@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: what each batch job computes, written as plain SQL.
+"""SQL for DuckDB stating what each batch job returns.
 
 The statements read the nine raw tables as views named after them
 (``raw_orders``, ``raw_order_items``, ...). They restate each job's
@@ -357,7 +357,7 @@ PRODUCT_SCORES_SQL = _product_scores_sql()
 CUSTOMER_SCORES_SQL = _customer_scores_sql()
 _ALL = f"{CORE_CTES}, {SELLER_CTES}, {PRODUCT_CTES}"
 
-REFERENCE_SQL: dict[str, str] = {
+DUCKDB_SQL: dict[str, str] = {
     "core_orders": _select(CORE_CTES, "SELECT * FROM core_orders"),
     "core_order_items": _select(CORE_CTES, "SELECT * FROM core_order_items"),
     "core_payments": _select(CORE_CTES, "SELECT * FROM core_payments"),

@@ -1,4 +1,4 @@
-"""Checks for jobs without reference SQL: the review model, the approximate median, the quality report."""
+"""Brute-force checks: the review model against least squares, the approximate median's rank bound, quality counts."""
 
 from __future__ import annotations
 
