@@ -7,13 +7,16 @@ input has arrived and resumes from the checkpoint once the rest is there.
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mercantile.plans import jobs
-from mercantile.sources.raw import RAW_TABLES
+from mercantile.sources.raw import RAW_SCHEMAS, RAW_TABLES
 from mercantile.streaming import jobs as streams
 
 STREAMED = ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews")
@@ -57,8 +60,6 @@ CASES = {
 
 
 def _expected(spark, name, raw_dir):
-    from pyspark.sql import functions as F
-
     if name == "stream_hourly_orders":
         orders = spark.read.parquet(f"{raw_dir}/raw_orders.parquet")
         return orders.groupBy(F.date_trunc("hour", "order_purchase_timestamp").cast("timestamp_ntz").alias("hour_start")).agg(
@@ -89,3 +90,78 @@ def test_stream_resumes_after_stop(spark, data_dir, scratch, name):
     _split_tables(data_dir / "odd", source, CHUNKS)
     result = run(spark, str(source), str(scratch / "out"), max_files=1)
     _same(result, _expected(spark, name, str(data_dir / "odd")))
+
+
+def _ts(text):
+    return dt.datetime.fromisoformat(text)
+
+
+# Made-up rows arriving out of order: per table, a list of micro-batch files in arrival order.
+OUT_OF_ORDER = {
+    "raw_orders": [
+        [],
+        [("o1", "c1", "delivered", _ts("2022-01-01 10:00"), None, None, _ts("2022-01-09 08:00"), _ts("2022-01-08 00:00"))],
+        [("o2", "c2", "shipped", _ts("2022-01-02 11:00"), None, None, None, _ts("2022-01-12 00:00"))],
+    ],
+    "raw_order_items": [
+        [("o1", 1, "p1", "s1", "2022-01-03 00:00:00", 10.0, 2.0), ("o1", 2, "p2", "s2", "n/a", 5.5, 1.0)],
+        [("o1", 2, "p2", "s2", "n/a", 5.5, 1.0)],
+        [("o2", 1, "p1", "s1", " 2022-1-4 9:5:0 ", 20.0, 3.0), ("o3", 1, "p1", "s1", None, 1.0, 1.0)],
+    ],
+    "raw_payments": [
+        [],
+        [("o1", 1, "voucher", 1, 8.0)],
+        [("o1", 2, "credit_card", 3, 17.0)],
+    ],
+    "raw_reviews": [
+        [("r1", "o1", 2, None, None, "2022-01-10 00:00:00", "2022-01-10 09:00:00")],
+        [("r0", "o2", None, None, None, "2022-01-12 00:00:00", "2022-01-12 10:00:00")],
+        [("r2", "o1", 5, None, None, "2022-01-11 00:00:00", "2022-01-11 09:00:00"),
+         ("r3", "o1", 1, None, None, "2022-01-11 00:00:00", "bad")],
+    ],
+}
+STATIC = {
+    "raw_products": [("p1", "casa", 1, 100.0, 10.0, 10.0, 10.0), ("p2", None, None, None, None, None, None)],
+    "raw_category_translation": [("casa", "home")],
+    "raw_customers": [("c1", "u1", "01000", "a", "SP"), ("c2", "u2", "02000", "b", "RJ")],
+    "raw_sellers": [("s1", "01000", "a", "SP"), ("s2", "03000", "c", "MG")],
+    "raw_geolocation": [("01000", -23.5, -46.6, "a", "SP"), ("02000", -22.9, -43.2, "b", "RJ")],
+}
+
+
+ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+
+
+def _arrow(table: str, rows: list[tuple]) -> pa.Table:
+    fields = RAW_SCHEMAS[table].fields
+    return pa.table({
+        f.name: pa.array([r[i] for r in rows], type=ARROW_TYPES[f.dataType.simpleString()])
+        for i, f in enumerate(fields)
+    })
+
+
+def _write_batches(root: Path, upto: int) -> None:
+    """Static tables as single files; each streamed table as a folder of one file per micro-batch."""
+    root.mkdir(parents=True, exist_ok=True)
+    for table, rows in STATIC.items():
+        pq.write_table(_arrow(table, rows), root / f"{table}.parquet")
+    for table, batches in OUT_OF_ORDER.items():
+        folder = root / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        for i, rows in enumerate(batches[:upto]):
+            pq.write_table(_arrow(table, rows), folder / f"part-{i:03d}.parquet")
+
+
+@pytest.mark.parametrize("name", ["stream_sales_rows", "stream_seller_reliability", "stream_daily_revenue",
+                                  "stream_latest_review_upsert", "stream_item_ingest"])
+def test_out_of_order_rows(spark, scratch, name):
+    """Items before their order, a late review that wins, payments last; each stop resumes."""
+    source, whole = scratch / "stream", scratch / "whole"
+    expected_rows = {"stream_sales_rows": 4, "stream_item_ingest": 5, "stream_latest_review_upsert": 2}
+    for upto in (1, 2, 3):
+        _write_batches(source, upto)
+        result = CASES[name][0](spark, str(source), str(scratch / "out"), max_files=1)
+    _write_batches(whole, 3)
+    expected = _expected(spark, name, str(whole))
+    assert expected.count() == expected_rows.get(name, expected.count()) > 0
+    _same(result, expected)
