@@ -10,9 +10,10 @@ share a rank. Two ways to treat NULL:
   count) and a NULL gets p = 0.5.
 
 Spark's built-in ``percent_rank`` over an unpartitioned window moves every
-row into one task. That is fine for a few hundred thousand entities and is
-used below ``window_limit``. Beyond it the rank is computed without a
-single-partition step:
+row into one task; it stays available as ``method="window"`` (and
+``"auto"`` uses it below ``window_limit`` rows). The default computes the
+rank without any single-partition step, so no task ever holds more than
+one bucket of distinct values:
 
 1. Every ranked column is unpivoted and aggregated to a histogram of
    ``(column, value) -> rows``; the aggregation is partial before the
@@ -56,16 +57,16 @@ def percent_ranks(
     columns: Sequence[str],
     *,
     neutral_nulls: bool = False,
-    method: str = "auto",
+    method: str = "parallel",
     window_limit: int = WINDOW_LIMIT,
     broadcast_rows: int = BROADCAST_ROWS,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``p_<column>``, the ascending percent rank of each column over all rows.
 
-    ``method`` is ``"window"`` (built-in window, one task), ``"parallel"``
-    or ``"auto"``, which counts the rows and picks the window below
-    ``window_limit``.
+    ``method`` is ``"parallel"`` (the default), ``"window"`` (built-in
+    window, one task) or ``"auto"``, which counts the rows and picks the
+    window below ``window_limit``.
     """
     columns = list(columns)
     if method not in ("auto", "window", "parallel"):

@@ -63,7 +63,7 @@ def customer_rfm(core_orders: DataFrame, core_order_items: DataFrame, key: str =
 
 
 def customer_scores(
-    rfm: DataFrame, spec: CustomerScoreSpec = CustomerScoreSpec(), key: str = "customer_id", rank_method: str = "auto"
+    rfm: DataFrame, spec: CustomerScoreSpec = CustomerScoreSpec(), key: str = "customer_id", rank_method: str = "parallel"
 ) -> DataFrame:
     """Rank every entity on R, F and M; value score, segment; best first, ties by key."""
     ranked = percent_ranks(rfm, list(RFM_KPIS), method=rank_method)

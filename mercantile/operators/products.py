@@ -134,7 +134,7 @@ def product_price_position(kpis: DataFrame, category_medians: DataFrame) -> Data
     return joined.withColumn("price_position", position)
 
 
-def product_scores(positions: DataFrame, spec: ProductScoreSpec = ProductScoreSpec(), rank_method: str = "auto") -> DataFrame:
+def product_scores(positions: DataFrame, spec: ProductScoreSpec = ProductScoreSpec(), rank_method: str = "parallel") -> DataFrame:
     """Score products 0 to 100; tier from the unrounded score, then scores rounded to cents."""
     eligible = positions.where(F.col("units_sold") >= spec.min_units)
     kpis = sorted({t.kpi for s in spec.subscores for t in s.terms})

@@ -182,7 +182,7 @@ def category_scores(product_scores: DataFrame) -> DataFrame:
     )
 
 
-def item_price_percent_rank(core_order_items: DataFrame, rank_method: str = "auto") -> DataFrame:
+def item_price_percent_rank(core_order_items: DataFrame, rank_method: str = "parallel") -> DataFrame:
     """Every sold unit with the percent rank of its price among all sold units."""
     items = core_order_items.select("order_id", "order_item_id", "seller_id", "price")
     ranked = percent_ranks(items, ["price"], method=rank_method)

@@ -198,7 +198,7 @@ def seller_metrics(
     )
 
 
-def seller_scores(metrics: DataFrame, spec: SellerScoreSpec = SellerScoreSpec(), rank_method: str = "auto") -> DataFrame:
+def seller_scores(metrics: DataFrame, spec: SellerScoreSpec = SellerScoreSpec(), rank_method: str = "parallel") -> DataFrame:
     """Score sellers 0 to 100 from their ranked KPIs; best first, ties by seller_id."""
     kpis = sorted({t.kpi for s in spec.subscores for t in s.terms})
     ranked = percent_ranks(metrics, kpis, neutral_nulls=spec.neutral_nulls, method=rank_method)
