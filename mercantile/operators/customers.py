@@ -63,9 +63,16 @@ def customer_rfm(core_orders: DataFrame, core_order_items: DataFrame, key: str =
 
 
 def customer_scores(
-    rfm: DataFrame, spec: CustomerScoreSpec = CustomerScoreSpec(), key: str = "customer_id", rank_method: str = "parallel"
+    rfm: DataFrame,
+    spec: CustomerScoreSpec = CustomerScoreSpec(),
+    key: str = "customer_id",
+    rank_method: str = "parallel",
+    ordered: bool = True,
 ) -> DataFrame:
-    """Rank every entity on R, F and M; value score, segment; best first, ties by key."""
+    """Rank every entity on R, F and M; value score, segment; best first, ties by key.
+
+    ``ordered=False`` skips the global sort for consumers that aggregate the scores.
+    """
     ranked = percent_ranks(rfm, list(RFM_KPIS), method=rank_method)
     v = weighted_score(spec.value)
     scored = ranked.withColumns({
@@ -78,10 +85,11 @@ def customer_scores(
         "customer_value_score": F.col("_value") * F.lit(100.0),
         "customer_segment": assign_tier(F.col("_value"), spec.segments),
     })
-    return scored.select(
+    out = scored.select(
         key, "recency_days", "freq_orders", "monetary", "recency_score", "frequency_score",
         "monetary_score", "customer_value_score", "customer_segment",
-    ).orderBy(F.desc("customer_value_score"), F.asc(key))
+    )
+    return out.orderBy(F.desc("customer_value_score"), F.asc(key)) if ordered else out
 
 
 def orders_by_person(core_orders: DataFrame, core_customers: DataFrame) -> DataFrame:

@@ -134,8 +134,13 @@ def product_price_position(kpis: DataFrame, category_medians: DataFrame) -> Data
     return joined.withColumn("price_position", position)
 
 
-def product_scores(positions: DataFrame, spec: ProductScoreSpec = ProductScoreSpec(), rank_method: str = "parallel") -> DataFrame:
-    """Score products 0 to 100; tier from the unrounded score, then scores rounded to cents."""
+def product_scores(
+    positions: DataFrame, spec: ProductScoreSpec = ProductScoreSpec(), rank_method: str = "parallel", ordered: bool = True
+) -> DataFrame:
+    """Score products 0 to 100; tier from the unrounded score, then scores rounded to cents.
+
+    ``ordered=False`` skips the global sort for consumers that aggregate the scores.
+    """
     eligible = positions.where(F.col("units_sold") >= spec.min_units)
     kpis = sorted({t.kpi for s in spec.subscores for t in s.terms})
     ranked = percent_ranks(eligible, kpis, neutral_nulls=spec.neutral_nulls, method=rank_method)
@@ -144,4 +149,5 @@ def product_scores(positions: DataFrame, spec: ProductScoreSpec = ProductScoreSp
     scored = scored.withColumn("product_tier", assign_tier(F.col("overall_product_score"), spec.tiers))
     rounded = [s.name for s in spec.subscores] + ["overall_product_score"]
     scored = scored.withColumns({c: round_cents(c) for c in rounded})
-    return scored.select(*PRODUCT_SCORE_COLUMNS).orderBy(F.desc("overall_product_score"), F.asc("product_id"))
+    out = scored.select(*PRODUCT_SCORE_COLUMNS)
+    return out.orderBy(F.desc("overall_product_score"), F.asc("product_id")) if ordered else out

@@ -198,11 +198,17 @@ def seller_metrics(
     )
 
 
-def seller_scores(metrics: DataFrame, spec: SellerScoreSpec = SellerScoreSpec(), rank_method: str = "parallel") -> DataFrame:
-    """Score sellers 0 to 100 from their ranked KPIs; best first, ties by seller_id."""
+def seller_scores(
+    metrics: DataFrame, spec: SellerScoreSpec = SellerScoreSpec(), rank_method: str = "parallel", ordered: bool = True
+) -> DataFrame:
+    """Score sellers 0 to 100 from their ranked KPIs; best first, ties by seller_id.
+
+    ``ordered=False`` skips the global sort for consumers that aggregate the scores.
+    """
     kpis = sorted({t.kpi for s in spec.subscores for t in s.terms})
     ranked = percent_ranks(metrics, kpis, neutral_nulls=spec.neutral_nulls, method=rank_method)
     scored = ranked.withColumns({s.name: weighted_score(s) for s in spec.subscores})
     scored = scored.withColumn("overall_seller_score", weighted_columns(spec.overall))
     scored = scored.withColumn("seller_tier", assign_tier(F.col("overall_seller_score"), spec.tiers))
-    return scored.select(*SELLER_SCORE_COLUMNS).orderBy(F.desc("overall_seller_score"), F.asc("seller_id"))
+    out = scored.select(*SELLER_SCORE_COLUMNS)
+    return out.orderBy(F.desc("overall_seller_score"), F.asc("seller_id")) if ordered else out

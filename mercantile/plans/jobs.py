@@ -132,17 +132,21 @@ def seller_scores_neutral_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
     return seller_scores(spark, raw_dir, replace(sellers.SellerScoreSpec(), neutral_nulls=True))
 
 
+def _unordered_seller_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _layers(spark, raw_dir).seller_scores(ordered=False)
+
+
 def seller_tier_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return tier_distribution(seller_scores(spark, raw_dir), "seller_tier")
+    return tier_distribution(_unordered_seller_scores(spark, raw_dir), "seller_tier")
 
 
 def seller_score_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return score_bands(seller_scores(spark, raw_dir), "overall_seller_score")
+    return score_bands(_unordered_seller_scores(spark, raw_dir), "overall_seller_score")
 
 
 def seller_tiers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     layers = _layers(spark, raw_dir)
-    return reports.seller_tiers_by_state(layers.seller_scores(), layers.core_sellers)
+    return reports.seller_tiers_by_state(layers.seller_scores(ordered=False), layers.core_sellers)
 
 
 # Product KPIs and scores.
@@ -178,16 +182,20 @@ def product_scores_neutral_nulls(spark: SparkSession, raw_dir: str) -> DataFrame
     return product_scores(spark, raw_dir, replace(products.ProductScoreSpec(), neutral_nulls=True))
 
 
+def _unordered_product_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _layers(spark, raw_dir).product_scores(ordered=False)
+
+
 def product_tier_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return tier_distribution(product_scores(spark, raw_dir), "product_tier")
+    return tier_distribution(_unordered_product_scores(spark, raw_dir), "product_tier")
 
 
 def product_score_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return score_bands(product_scores(spark, raw_dir), "overall_product_score")
+    return score_bands(_unordered_product_scores(spark, raw_dir), "overall_product_score")
 
 
 def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.top_products_per_category(product_scores(spark, raw_dir))
+    return reports.top_products_per_category(_unordered_product_scores(spark, raw_dir))
 
 
 # Customer KPIs and scores.
@@ -203,17 +211,21 @@ def customer_scores_by_person(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _layers(spark, raw_dir).customer_scores_by_person()
 
 
+def _unordered_customer_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _layers(spark, raw_dir).customer_scores(ordered=False)
+
+
 def customer_segment_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return tier_distribution(customer_scores(spark, raw_dir), "customer_segment")
+    return tier_distribution(_unordered_customer_scores(spark, raw_dir), "customer_segment")
 
 
 def customer_score_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return score_bands(customer_scores(spark, raw_dir), "customer_value_score")
+    return score_bands(_unordered_customer_scores(spark, raw_dir), "customer_value_score")
 
 
 def customer_value_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     layers = _layers(spark, raw_dir)
-    return reports.customer_value_by_state(layers.customer_scores(), layers.core_customers)
+    return reports.customer_value_by_state(layers.customer_scores(ordered=False), layers.core_customers)
 
 
 # Business summaries.
@@ -251,7 +263,7 @@ def late_delivery_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def category_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.category_scores(product_scores(spark, raw_dir))
+    return reports.category_scores(_unordered_product_scores(spark, raw_dir))
 
 
 def item_price_percent_rank(spark: SparkSession, raw_dir: str) -> DataFrame:

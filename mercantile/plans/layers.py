@@ -206,14 +206,20 @@ class Layers:
         return customers.customer_rfm(self.core_orders, self.core_order_items)
 
     # Scores.
-    def seller_scores(self, spec: sellers.SellerScoreSpec = sellers.SellerScoreSpec()) -> DataFrame:
-        return sellers.seller_scores(self.seller_metrics(spec.min_orders), spec)
+    def seller_scores(
+        self, spec: sellers.SellerScoreSpec = sellers.SellerScoreSpec(), ordered: bool = True
+    ) -> DataFrame:
+        return sellers.seller_scores(self.seller_metrics(spec.min_orders), spec, ordered=ordered)
 
-    def product_scores(self, spec: products.ProductScoreSpec = products.ProductScoreSpec()) -> DataFrame:
-        return products.product_scores(self.product_price_position, spec)
+    def product_scores(
+        self, spec: products.ProductScoreSpec = products.ProductScoreSpec(), ordered: bool = True
+    ) -> DataFrame:
+        return products.product_scores(self.product_price_position, spec, ordered=ordered)
 
-    def customer_scores(self, spec: customers.CustomerScoreSpec = customers.CustomerScoreSpec()) -> DataFrame:
-        return customers.customer_scores(self.customer_rfm, spec)
+    def customer_scores(
+        self, spec: customers.CustomerScoreSpec = customers.CustomerScoreSpec(), ordered: bool = True
+    ) -> DataFrame:
+        return customers.customer_scores(self.customer_rfm, spec, ordered=ordered)
 
     def customer_scores_by_person(
         self, spec: customers.CustomerScoreSpec = customers.CustomerScoreSpec()
