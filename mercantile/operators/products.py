@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mercantile.functions.columns import lower_median, mean, round_cents, round_half_away, share
 from mercantile.functions.ranking import percent_ranks
 from mercantile.functions.scoring import SubScore, Term, Tiers, assign_tier, weighted_columns, weighted_score
+from mercantile.sources.tables import materialize
 
 PRODUCT_KPI_COLUMNS = (
     "product_id", "category_en", "units_sold", "orders", "customers", "repeat_customer_rate",
@@ -121,13 +122,18 @@ def category_median_prices(kpis: DataFrame) -> DataFrame:
     return kpis.groupBy("category_en").agg(lower_median("median_price").alias("cat_median_of_medians"))
 
 
-def product_price_position(kpis: DataFrame, category_medians: DataFrame) -> DataFrame:
+def product_price_position(kpis: DataFrame, category_medians: DataFrame | None = None) -> DataFrame:
     """Each product's median price over its category's median, rounded to 9 places.
 
-    A NULL category matches no category row. The category table has one
-    row per category, so it is small and Spark broadcasts it by its size
-    estimate.
+    Without ``category_medians`` they are computed from ``kpis``, which is
+    then checkpointed first: both branches read the product table, and the
+    item mart behind it must not run twice. A NULL category matches no
+    category row. The category table has one row per category, so it is
+    small and Spark broadcasts it by its size estimate.
     """
+    if category_medians is None:
+        kpis = materialize(kpis)
+        category_medians = category_median_prices(kpis)
     c = category_medians.select(F.col("category_en").alias("_c_cat"), "cat_median_of_medians")
     joined = kpis.join(c, kpis["category_en"] == c["_c_cat"], "left").drop("_c_cat")
     position = round_half_away(F.try_divide(F.col("median_price"), F.col("cat_median_of_medians")), 9)

@@ -198,7 +198,7 @@ class Layers:
 
     @cached_property
     def product_price_position(self) -> DataFrame:
-        return products.product_price_position(self.product_kpis, self.category_median_prices)
+        return products.product_price_position(self.product_kpis)
 
     # Customer KPIs.
     @cached_property
