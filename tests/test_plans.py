@@ -83,3 +83,8 @@ def test_parallel_scores_equal_window_scores(spark, data_dir):
     window = customers.customer_scores(layers.customer_rfm, rank_method="window").collect()
     parallel = customers.customer_scores(layers.customer_rfm, rank_method="parallel").collect()
     assert [tuple(r) for r in window] == [tuple(r) for r in parallel]
+
+
+def test_price_position_reads_the_checkpointed_kpis(no_broadcast, data_dir):
+    plan = _plan(jobs.product_price_position(no_broadcast, str(data_dir / "sf0.01")))
+    assert "raw_order_items.parquet" not in plan
