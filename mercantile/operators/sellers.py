@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercantile.functions.columns import lower_median, mean, round_half_away, share
+from mercantile.functions.columns import approx_median, lower_median, mean, round_half_away, share
 from mercantile.functions.ranking import percent_ranks
 from mercantile.functions.scoring import SubScore, Term, Tiers, assign_tier, weighted_columns, weighted_score
 
@@ -141,10 +141,7 @@ def market_median_prices(core_order_items: DataFrame, approximate: bool = False,
     fixed-size quantile sketch per product, for products with very many
     distinct prices; its rank error is about m / ``accuracy``.
     """
-    if approximate:
-        median = F.percentile_approx(F.col("price").cast("double"), F.lit(0.5), F.lit(accuracy))
-    else:
-        median = lower_median("price")
+    median = approx_median("price", accuracy) if approximate else lower_median("price")
     return core_order_items.groupBy("product_id").agg(median.alias("market_median_price"))
 
 

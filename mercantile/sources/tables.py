@@ -6,8 +6,6 @@ stopped and started again ends with the same contents.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +22,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
-    return f"{base.rstrip('/')}/mercantile/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage before a DataFrame is read several times.
 

@@ -39,7 +39,7 @@ def test_review_model_on_exact_line(spark):
 
 
 def test_approximate_median_rank_bound(spark):
-    # One product with many prices and a hot value, one tiny product, one without prices.
+    # Made-up prices: one product with many prices and a hot value, one tiny product, one without prices.
     rows = [("big", float(v)) for v in list(range(5000)) + [42.0] * 3000]
     rows += [("small", 10.0), ("small", 10.0), ("small", 20.0), ("small", 40.0), ("none", None)]
     items = spark.createDataFrame(rows, "product_id string, price double")

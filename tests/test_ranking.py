@@ -11,6 +11,7 @@ from mercantile.functions.ranking import percent_ranks
 
 
 def _rows(n: int, seed: int = 7):
+    """Made-up entities with heavily tied, spread-out and hot KPI values."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
