@@ -91,7 +91,10 @@ def hourly_orders_into(spark: SparkSession, raw_dir: str, target_dir: str, max_f
     """
     log = f"{target_dir.rstrip('/')}/hourly_changelog"
     orders = stream_raw(spark, raw_dir, "raw_orders", max_files)
-    counts = orders.groupBy(F.date_trunc("hour", "order_purchase_timestamp").alias("hour_start")).agg(
+    ts = F.col("order_purchase_timestamp")
+    # Built from the timestamp's own fields, so no session time zone can move an hour.
+    hour_start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    counts = orders.groupBy(hour_start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("order_delivered_customer_date").alias("delivered"),
     )

@@ -99,5 +99,6 @@ def review_events(raw_reviews: DataFrame) -> DataFrame:
         "order_id": F.col("order_id"),
         "review_id": F.col("review_id"),
         "review_score": F.col("review_score"),
-        "answered": F.date_format("review_answered_ts", "yyyy-MM-dd HH:mm:ss"),
+        # Text of the zone-free timestamp; it sorts like the time itself.
+        "answered": F.col("review_answered_ts").cast("string"),
     })

@@ -62,7 +62,9 @@ CASES = {
 def _expected(spark, name, raw_dir):
     if name == "stream_hourly_orders":
         orders = spark.read.parquet(f"{raw_dir}/raw_orders.parquet")
-        return orders.groupBy(F.date_trunc("hour", "order_purchase_timestamp").cast("timestamp_ntz").alias("hour_start")).agg(
+        ts = F.col("order_purchase_timestamp")
+        hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+        return orders.groupBy(hour.alias("hour_start")).agg(
             F.count(F.lit(1)).alias("orders"), F.count("order_delivered_customer_date").alias("delivered"))
     if name == "stream_daily_revenue":
         orders = jobs.orders_enriched(spark, raw_dir).select("order_id", "purchase_date")
@@ -165,3 +167,26 @@ def test_out_of_order_rows(spark, scratch, name):
     expected = _expected(spark, name, str(whole))
     assert expected.count() == expected_rows.get(name, expected.count()) > 0
     _same(result, expected)
+
+
+def test_hours_and_review_order_ignore_the_session_time_zone(spark, scratch):
+    """A purchase inside a daylight-saving gap keeps its own clock hour in any session zone."""
+    # Made-up orders and reviews; 2018-11-04 00:00-01:00 does not exist in America/Sao_Paulo.
+    source = scratch / "raw"
+    source.mkdir()
+    rows = {
+        "raw_orders": [("o1", "c1", "delivered", _ts("2018-11-04 00:30:00"), None, None, _ts("2018-11-05 00:00"),
+                        _ts("2018-11-06 00:00"))],
+        "raw_reviews": [("r1", "o1", 1, None, None, "2018-11-04 00:40:00", "2018-11-04 00:40:00"),
+                        ("r2", "o1", 5, None, None, "2018-11-04 00:20:00", "2018-11-04 01:20:00")],
+    }
+    for table in RAW_TABLES:
+        pq.write_table(_arrow(table, rows.get(table, [])), source / f"{table}.parquet")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        hours = streams.hourly_orders_into(spark, str(source), str(scratch / "hours")).collect()
+        reviews = streams.latest_review_upsert_into(spark, str(source), str(scratch / "reviews")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [(r["hour_start"], r["orders"]) for r in hours] == [(dt.datetime(2018, 11, 4, 0, 0), 1)]
+    assert [(r["order_id"], r["review_score"]) for r in reviews] == [("o1", 5)]
