@@ -21,7 +21,8 @@ one bucket of distinct values:
 2. Approximate quantiles of the distinct values give cut points per column;
    a bucket holds a range of values, so equal values share a bucket.
 3. Rows per bucket are counted (a table of columns x buckets, bounded by the
-   bucket count) and prefix-summed on the driver into bucket offsets.
+   bucket count) and prefix-summed on the driver into bucket offsets; a
+   column that fits one bucket needs only its NULL count.
 4. Within each bucket a running sum over the sorted histogram gives the
    number of smaller values; plus the offset this is the exact rank.
 5. The ranked histogram joins back to the entities on the value. It is
@@ -102,12 +103,17 @@ def _parallel_ranks(
         long = long.where(F.col("v").isNotNull())
     hist = materialize(long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")))
 
-    # Cut points over each column's distinct values, thinned to the bucket count its size needs.
+    # Per column: distinct non-NULL values, rows, NULL rows and cut points over the distinct values,
+    # thinned to the bucket count the column's size needs.
     fractions = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
     stats = (
-        hist.where(F.col("v").isNotNull())
-        .groupBy("k")
-        .agg(F.count(F.lit(1)).alias("values"), F.percentile_approx("v", fractions, 4 * MAX_BUCKETS).alias("cuts"))
+        hist.groupBy("k")
+        .agg(
+            F.count("v").alias("values"),
+            F.sum("c").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("nulls"),
+            F.percentile_approx("v", fractions, 4 * MAX_BUCKETS).alias("cuts"),
+        )
         .collect()
     )
     cuts: dict[int, list[float]] = {}
@@ -124,18 +130,22 @@ def _parallel_ranks(
     )
     bucketed = hist.withColumn("b", bucket)
 
-    # Bucket sizes -> exclusive offsets per column; bounded by columns x buckets.
-    counts = bucketed.groupBy("k", "b").agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("values")).collect()
-    totals: dict[int, int] = {}
-    values: dict[int, int] = {}
+    # Bucket sizes -> exclusive offsets per column; bounded by columns x buckets. With one bucket per
+    # column (up to ``rows_per_bucket`` distinct values) the offsets follow from the NULL counts alone.
+    totals: dict[int, int] = {row["k"]: row["rows"] for row in stats}
+    values: dict[int, int] = {row["k"]: row["values"] + (1 if row["nulls"] else 0) for row in stats}
     offsets: dict[tuple[int, int], int] = {}
-    for k in range(len(columns)):
-        running = 0
-        for row in sorted((r for r in counts if r["k"] == k), key=lambda r: r["b"]):
-            offsets[(k, row["b"])] = running
-            running += row["c"]
-            values[k] = values.get(k, 0) + row["values"]
-        totals[k] = running
+    if all(not c for c in cuts.values()):
+        for row in stats:
+            offsets[(row["k"], -1)] = 0
+            offsets[(row["k"], 0)] = row["nulls"]
+    else:
+        counts = bucketed.groupBy("k", "b").agg(F.sum("c").alias("c")).collect()
+        for k in range(len(columns)):
+            running = 0
+            for row in sorted((r for r in counts if r["k"] == k), key=lambda r: r["b"]):
+                offsets[(k, row["b"])] = running
+                running += row["c"]
     stride = MAX_BUCKETS + 2
     offset_map = F.create_map(*[
         x for (k, b), off in offsets.items() for x in (F.lit(k * stride + b + 1), F.lit(off))
