@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantile.llm import chat_views, credentials, decontamination, language_id, target_quality, token_counts, token_files, toxicity
+from mercantile.llm import chat_views, credentials, decontamination, language_id, sequence_packing, shingle_join, target_quality, token_counts, token_files, toxicity
 from mercantile.sources.tables import checkpoint_dir
 
 
@@ -20,7 +20,7 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
+def new_folder(spark: SparkSession, name: str) -> str:
     """A folder that does not exist yet, where all executors write and read."""
     return f"{checkpoint_dir(spark) or spark.conf.get('spark.sql.warehouse.dir')}/{name}-{uuid.uuid4().hex}"
 
@@ -37,7 +37,7 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and list, from the files, where each lies and its ids' checksum."""
-    path = _new_folder(spark, "tokens")
+    path = new_folder(spark, "tokens")
     token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
     return token_files.token_checksums(token_files.read_token_files(spark, path))
 
@@ -105,3 +105,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scored = with_toxicity(docs, _table(spark, folder, "labels"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are copies or near copies of each other, named by their smallest id."""
+    groups = shingle_join.near_copy_groups(_table(spark, folder, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """Pieces of training sequences of 2048 tokens, with their ids."""
+    return sequence_packing.pack_documents(docs, _tokenizer("byte_bpe_50k.tiktoken"), end_id=1)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    pieces = pack(_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
