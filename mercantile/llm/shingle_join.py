@@ -83,12 +83,14 @@ def _read_sets(docs: DataFrame, shingle: int, per_cent: int, whole: bool) -> Dat
     return docs.select("id", "text_hash", "text").mapInArrow(read, f"id {kind}, text_hash bigint, n bigint, k1 bigint, k2 bigint, tokens array<bigint>")
 
 
-def _with_company(classes: DataFrame, per_cent: int) -> DataFrame:
-    """The classes that share enough tokens of their prefix with any others."""
-    tokens = classes.select("k1", "n", F.explode("tokens").alias("t"))
-    common = tokens.groupBy("t").agg(F.count("t").alias("c")).where("c > 1").select("t")
+def _with_company(read: DataFrame, per_cent: int) -> DataFrame:
+    """A text_hash for each class that shares enough tokens of its prefix with any others."""
+    tokens = read.select("k1", F.explode("tokens").alias("t"))
+    common = tokens.groupBy("t").agg(F.min("k1").alias("a"), F.max("k1").alias("b")).where("a < b").select("t")
+    shared = tokens.join(common, "t").groupBy("k1").agg(F.count("t").alias("shared"))
+    classes = read.groupBy("k1").agg(F.min("n").alias("n"), F.count("n").alias("copies"), F.min("text_hash").alias("text_hash"))
     smallest = F.floor(F.ceil(F.col("n") * per_cent / 100) / EXTRA_EVERY)  # of a partner's extra tokens
-    return tokens.join(common, "t").groupBy("k1", "n").agg(F.count("t").alias("shared")).where(F.col("shared") > smallest).select("k1")
+    return shared.join(classes, "k1").where(F.col("shared") > smallest * F.col("copies")).select("text_hash").distinct()
 
 
 def _adaptive_prefixes(sets: DataFrame, per_cent: int) -> DataFrame:
@@ -173,9 +175,7 @@ def near_copy_groups(
     """One row per row of ``docs``: id, text_hash, n_shingles and component_id, the smallest id it is linked with."""
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     read = materialize(_read_sets(rows, shingle, per_cent, whole=False))
-    classes = read.where("n > 0").groupBy("k1", "k2").agg(F.min("text_hash").alias("text_hash"))
-    firsts = read.where("n > 0").select("k1", "k2", "text_hash", "n", "tokens").join(classes, ["k1", "k2", "text_hash"]).dropDuplicates(["k1", "k2"])
-    chosen = materialize(_with_company(firsts, per_cent).join(classes, "k1").select("text_hash").distinct())
+    chosen = materialize(_with_company(read.where("n > 0"), per_cent))
     sets = materialize(_read_sets(_texts(rows, chosen), shingle, per_cent, whole=True).select("k1", "n", "tokens").dropDuplicates(["k1"]))
     groups = connected_components(link_classes(sets, per_cent, block)).select(F.col("node").alias("k1"), "component")
     members = read.where("n > 0").select("id", "text_hash", "n", "k1", "k2").join(groups, "k1", "left")
