@@ -37,7 +37,7 @@ from mercantile.sources.tables import materialize
 SHINGLE = 4
 PER_CENT = 85
 #: One more shared token is asked for with every so many tokens of a set, in the first step.
-EXTRA_EVERY = 25
+EXTRA_EVERY = 12
 #: Classes of a block; a task compares two blocks at most.
 BLOCK = 4096
 #: Up to so many texts are picked out of the corpus by a broadcast list of hashes, more by a shuffled join.
@@ -84,20 +84,21 @@ def _read_sets(docs: DataFrame, shingle: int, per_cent: int, whole: bool) -> Dat
 
 
 def _with_company(read: DataFrame, per_cent: int) -> DataFrame:
-    """A text_hash for each class that shares enough tokens of its prefix with any others."""
+    """One row's id and text_hash for each class that shares enough tokens of its prefix with any others."""
     tokens = read.select("k1", F.explode("tokens").alias("t"))
     common = tokens.groupBy("t").agg(F.min("k1").alias("a"), F.max("k1").alias("b")).where("a < b").select("t")
     shared = tokens.join(common, "t").groupBy("k1").agg(F.count("t").alias("shared"))
-    classes = read.groupBy("k1").agg(F.min("n").alias("n"), F.count("n").alias("copies"), F.min("text_hash").alias("text_hash"))
+    classes = read.groupBy("k1").agg(F.min("n").alias("n"), F.count("n").alias("copies"), F.min(F.struct("text_hash", "id")).alias("first"))
     smallest = F.floor(F.ceil(F.col("n") * per_cent / 100) / EXTRA_EVERY)  # of a partner's extra tokens
-    return shared.join(classes, "k1").where(F.col("shared") > smallest * F.col("copies")).select("text_hash").distinct()
+    return shared.join(classes, "k1").where(F.col("shared") > smallest * F.col("copies")).select("first.text_hash", "first.id")
 
 
 def _adaptive_prefixes(sets: DataFrame, per_cent: int) -> DataFrame:
     """Add ``prefix``, the rarest tokens that others have too, ``need``, how many of them a partner shares, and ``sure``, how many hold one."""
-    tokens = sets.select("k1", "n", F.explode("tokens").alias("t"))
+    tokens = sets.select("k1", F.explode("tokens").alias("t"))
     common = tokens.groupBy("t").agg(F.count("t").alias("c")).where("c > 1")
-    shared = tokens.join(common, "t").groupBy("k1", "n").agg(F.sort_array(F.collect_list(F.struct("c", "t"))).alias("s"))
+    shared = tokens.join(common, "t").groupBy("k1").agg(F.sort_array(F.collect_list(F.struct("c", "t"))).alias("s"))
+    shared = shared.join(sets.select("k1", "n"), "k1").dropDuplicates(["k1"])
     overlap = F.ceil(F.col("n") * per_cent / 100)
     first = (F.size("s") - overlap + 1).cast("int")  # tokens that nobody else has come before these
     shared = shared.where(F.size("s") >= overlap).withColumn("sure", first)
@@ -105,7 +106,7 @@ def _adaptive_prefixes(sets: DataFrame, per_cent: int) -> DataFrame:
     need = F.least(1 + F.floor(F.log2(1 + cost / F.col("sure"))), overlap).cast("int")
     shared = shared.withColumn("need", need)
     prefix = F.transform(F.slice("s", 1, F.col("sure") + F.col("need") - 1), lambda x: x["t"])
-    return sets.join(shared.select("k1", "sure", "need", prefix.alias("prefix")), "k1")
+    return sets.join(shared.select("k1", "sure", "need", prefix.alias("prefix")), "k1").dropDuplicates(["k1"])
 
 
 def _verify(per_cent: int):
@@ -163,10 +164,11 @@ def link_classes(sets: DataFrame, per_cent: int, block: int = BLOCK) -> DataFram
     return pairs.select("component", "i", "j", "block", "k1", "n", "need", "prefix", "tokens").groupBy("component", "i", "j").applyInArrow(_verify(per_cent), "a bigint, b bigint")
 
 
-def _texts(docs: DataFrame, hashes: DataFrame) -> DataFrame:
-    """One row for each text of ``docs`` whose hash is listed."""
-    few = hashes.count() <= BROADCAST_TEXTS
-    return docs.join(F.broadcast(hashes) if few else hashes, "text_hash", "left_semi")
+def _picked(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose id and text_hash are listed; rows that repeat come several times."""
+    few = chosen.count() <= BROADCAST_TEXTS
+    same = rows["text_hash"].eqNullSafe(chosen["text_hash"]) & rows["id"].eqNullSafe(chosen["id"])
+    return rows.join(F.broadcast(chosen) if few else chosen, same, "left_semi")
 
 
 def near_copy_groups(
@@ -176,7 +178,7 @@ def near_copy_groups(
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     read = materialize(_read_sets(rows, shingle, per_cent, whole=False))
     chosen = materialize(_with_company(read.where("n > 0"), per_cent))
-    sets = materialize(_read_sets(_texts(rows, chosen), shingle, per_cent, whole=True).select("k1", "n", "tokens").dropDuplicates(["k1"]))
+    sets = materialize(_read_sets(_picked(rows, chosen), shingle, per_cent, whole=True).select("k1", "n", "tokens"))
     groups = connected_components(link_classes(sets, per_cent, block)).select(F.col("node").alias("k1"), "component")
     members = read.where("n > 0").select("id", "text_hash", "n", "k1", "k2").join(groups, "k1", "left")
     members = members.withColumn("k2", F.when(F.col("component").isNull(), F.col("k2"))).withColumn("k1", F.coalesce("component", "k1"))
