@@ -40,8 +40,8 @@ PER_CENT = 85
 EXTRA_EVERY = 12
 #: Classes of a block; a task compares two blocks at most.
 BLOCK = 4096
-#: Up to so many texts are picked out of the corpus by a broadcast list of hashes, more by a shuffled join.
-BROADCAST_TEXTS = 1_000_000
+#: Up to so many keys of one or two numbers are broadcast to pick rows, more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def shingle_sets(texts: list[bytes], shingle: int) -> list[np.ndarray]:
@@ -83,16 +83,23 @@ def _read_sets(docs: DataFrame, shingle: int, per_cent: int, whole: bool) -> Dat
     return docs.select("id", "text_hash", "text").mapInArrow(read, f"id {kind}, text_hash bigint, n bigint, k1 bigint, k2 bigint, tokens array<bigint>")
 
 
-def _with_company(read: DataFrame, per_cent: int) -> DataFrame:
+def _with_company(members: DataFrame, prefixes: DataFrame, per_cent: int) -> DataFrame:
     """One row's id and text_hash for each class that shares enough tokens of its prefix with any others."""
-    tokens = read.select("k1", F.explode("tokens").alias("t"))
+    tokens = prefixes.select("k1", F.explode("tokens").alias("t"))
     common = tokens.groupBy("t").agg(F.min("k1").alias("a"), F.max("k1").alias("b")).where("a < b").select("t")
     shared = tokens.join(common, "t").groupBy("k1").agg(F.count("t").alias("shared"))
-    classes = read.groupBy("k1").agg(F.min("n").alias("n"), F.count("n").alias("copies"), F.min(F.struct("text_hash", "id")).alias("first"))
+    classes = members.groupBy("k1").agg(F.min("n").alias("n"), F.count("n").alias("copies"), F.min(F.struct("text_hash", "id")).alias("first"))
     smallest = F.floor(F.ceil(F.col("n") * per_cent / 100) / EXTRA_EVERY)  # of a partner's extra tokens
     return shared.join(classes, "k1").where(F.col("shared") > smallest * F.col("copies")).select("first.text_hash", "first.id")
 
 
+def _only(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose values in ``columns`` are among ``keys``, without moving the rows if the keys are few."""
+    few = keys.count() <= BROADCAST_KEYS
+    same = [rows[c].eqNullSafe(keys[c]) for c in columns]
+    return rows.join(F.broadcast(keys) if few else keys, same, "left_semi")
+
+
 def _adaptive_prefixes(sets: DataFrame, per_cent: int) -> DataFrame:
     """Add ``prefix``, the rarest tokens that others have too, ``need``, how many of them a partner shares, and ``sure``, how many hold one."""
     tokens = sets.select("k1", F.explode("tokens").alias("t"))
@@ -106,7 +113,8 @@ def _adaptive_prefixes(sets: DataFrame, per_cent: int) -> DataFrame:
     need = F.least(1 + F.floor(F.log2(1 + cost / F.col("sure"))), overlap).cast("int")
     shared = shared.withColumn("need", need)
     prefix = F.transform(F.slice("s", 1, F.col("sure") + F.col("need") - 1), lambda x: x["t"])
-    return sets.join(shared.select("k1", "sure", "need", prefix.alias("prefix")), "k1").dropDuplicates(["k1"])
+    shared = materialize(shared.select("k1", "sure", "need", prefix.alias("prefix")))
+    return _only(sets, shared.select("k1"), "k1").join(shared, "k1").dropDuplicates(["k1"])
 
 
 def _verify(per_cent: int):
@@ -164,25 +172,19 @@ def link_classes(sets: DataFrame, per_cent: int, block: int = BLOCK) -> DataFram
     return pairs.select("component", "i", "j", "block", "k1", "n", "need", "prefix", "tokens").groupBy("component", "i", "j").applyInArrow(_verify(per_cent), "a bigint, b bigint")
 
 
-def _picked(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose id and text_hash are listed; rows that repeat come several times."""
-    few = chosen.count() <= BROADCAST_TEXTS
-    same = rows["text_hash"].eqNullSafe(chosen["text_hash"]) & rows["id"].eqNullSafe(chosen["id"])
-    return rows.join(F.broadcast(chosen) if few else chosen, same, "left_semi")
-
-
 def near_copy_groups(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, per_cent: int = PER_CENT, block: int = BLOCK,
 ) -> DataFrame:
     """One row per row of ``docs``: id, text_hash, n_shingles and component_id, the smallest id it is linked with."""
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    read = materialize(_read_sets(rows, shingle, per_cent, whole=False))
-    chosen = materialize(_with_company(read.where("n > 0"), per_cent))
-    sets = materialize(_read_sets(_picked(rows, chosen), shingle, per_cent, whole=True).select("k1", "n", "tokens"))
+    read = _read_sets(rows, shingle, per_cent, whole=False)  # prefixes are cheaper to read again than to keep
+    members = materialize(read.drop("tokens"))
+    chosen = materialize(_with_company(members.where("n > 0"), read.where("n > 0"), per_cent))
+    sets = materialize(_read_sets(_only(rows, chosen, "text_hash", "id"), shingle, per_cent, whole=True).select("k1", "n", "tokens"))
     groups = connected_components(link_classes(sets, per_cent, block)).select(F.col("node").alias("k1"), "component")
-    members = read.where("n > 0").select("id", "text_hash", "n", "k1", "k2").join(groups, "k1", "left")
-    members = members.withColumn("k2", F.when(F.col("component").isNull(), F.col("k2"))).withColumn("k1", F.coalesce("component", "k1"))
-    smallest = members.groupBy("k1", "k2").agg(F.min("id").alias("component_id"))
-    linked = members.join(smallest, members["k1"].eqNullSafe(smallest["k1"]) & members["k2"].eqNullSafe(smallest["k2"]))
-    alone = read.where("n = 0").select("id", "text_hash", "n", F.col("id").alias("component_id"))
+    linked = members.where("n > 0").join(groups, "k1", "left")
+    linked = linked.withColumn("k2", F.when(F.col("component").isNull(), F.col("k2"))).withColumn("k1", F.coalesce("component", "k1"))
+    smallest = linked.groupBy("k1", "k2").agg(F.min("id").alias("component_id"))
+    linked = linked.join(smallest, linked["k1"].eqNullSafe(smallest["k1"]) & linked["k2"].eqNullSafe(smallest["k2"]))
+    alone = members.where("n = 0").select("id", "text_hash", "n", F.col("id").alias("component_id"))
     return linked.select("id", "text_hash", "n", "component_id").unionByName(alone).withColumnRenamed("n", "n_shingles")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Entries of the broadcast table.
-FREQUENT = 20_000
+FREQUENT = 4_000
 #: Pre-tokens that a worker keeps besides; beyond it, the cache starts anew.
 CACHED = 500_000
 #: A space that ends a pre-token; further spaces belong to the next one.
