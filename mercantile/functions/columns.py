@@ -17,7 +17,7 @@ MONEY_TYPE = "decimal(18,2)"
 
 # Time text that the cleaning layer accepts: a 4-digit year, then month, day,
 # hour, minute and second of one or two digits each.
-TIME_TEXT_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+TIME_TEXT_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -28,31 +28,24 @@ def _sql_name(c: str) -> str:
     return "`" + c.replace("`", "``") + "`"
 
 
-def parse_time_text(c: str | Column) -> Column:
+def parse_time_text(c: str) -> Column:
     """Parse ``YYYY-M-D H:M:S`` text (after trimming spaces) to a timestamp.
 
-    Anything else -- date-only text, fractional seconds, slashes, a ``T``,
-    impossible dates such as month 13 or Feb 29 of a common year -- gives
-    NULL instead of failing, so one bad value never stops a load.
+    Anything else -- date-only text, fractional seconds, slashes, a ``T``, a
+    line break at the end, impossible dates such as month 13 or Feb 29 of a
+    common year -- gives NULL instead of failing, so one bad value never
+    stops a load.
     """
-    if isinstance(c, str):
-        text = f"trim({_sql_name(c)})"
-        pattern = TIME_TEXT_PATTERN.replace("\\", "\\\\")
-        parts = [f"CAST(regexp_extract({text}, '{pattern}', {i}) AS INT)" for i in range(1, 7)]
-        return F.expr(
-            f"CASE WHEN {text} RLIKE '{pattern}' AND {parts[5]} < 60 "
-            f"THEN try_make_timestamp_ntz({', '.join(parts)}) END"
-        )
-    text = F.trim(c)
-    parts = [F.regexp_extract(text, TIME_TEXT_PATTERN, i).cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    return F.when(
-        text.rlike(TIME_TEXT_PATTERN) & (second < 60),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+    text = f"trim({_sql_name(c)})"
+    pattern = TIME_TEXT_PATTERN.replace("\\", "\\\\")
+    parts = [f"CAST(regexp_extract({text}, '{pattern}', {i}) AS INT)" for i in range(1, 7)]
+    return F.expr(
+        f"CASE WHEN {text} RLIKE '{pattern}' AND {parts[5]} < 60 "
+        f"THEN try_make_timestamp_ntz({', '.join(parts)}) END"
     )
 
 
-def time_text_unparsed(c: str | Column) -> Column:
+def time_text_unparsed(c: str) -> Column:
     """True when non-NULL time text does not parse under :func:`parse_time_text`."""
     return _col(c).isNotNull() & parse_time_text(c).isNull()
 

@@ -10,32 +10,22 @@ share a rank. Two ways to treat NULL:
   count) and a NULL gets p = 0.5.
 
 Spark's built-in ``percent_rank`` over an unpartitioned window moves every
-row into one task; it stays available as ``method="window"`` (and
-``"auto"`` uses it below ``window_limit`` rows). The default computes the
-rank without any single-partition step, so no task ever holds more than
-one bucket of distinct values:
+row into one task; it stays available as ``method="window"``. The default
+has no such step:
 
 1. Every ranked column is unpivoted and aggregated to a histogram of
    ``(column, value) -> rows``; the aggregation is partial before the
    shuffle, so a value held by a third of all rows costs one row per task.
-2. Approximate quantiles of the distinct values give cut points per column;
-   a bucket holds a range of values, so equal values share a bucket.
-3. Rows per bucket are counted (a table of columns x buckets, bounded by the
-   bucket count) and prefix-summed on the driver into bucket offsets; a
-   column that fits one bucket needs only its NULL count.
-4. Within each bucket a running sum over the sorted histogram gives the
-   number of smaller values; plus the offset this is the exact rank.
-5. The ranked histogram joins back to the entities on the value. It is
-   broadcast only when its exact row count, known from step 3, is below
-   ``broadcast_rows``; otherwise the join shuffles and adaptive execution
-   splits skewed partitions.
-
-The cut points only balance the work; they never change a rank.
+2. The histogram is partitioned by ranges of column and value. Equal values
+   share a partition, and the partitions hold about as many values each.
+3. Running sums over partitions and within each of them give the number of
+   smaller values, which is the exact rank.
+4. The ranks join back to the entities on the value. NULLs have a rank of
+   their own and match nothing, so they are spread over all tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -43,41 +33,23 @@ from pyspark.sql import functions as F
 
 from mercantile.sources.tables import materialize
 
-WINDOW_LIMIT = 200_000
-BROADCAST_ROWS = 2_000_000
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
-
 
 def rank_column(name: str) -> str:
     return f"p_{name}"
 
 
 def percent_ranks(
-    df: DataFrame,
-    columns: Sequence[str],
-    *,
-    neutral_nulls: bool = False,
-    method: str = "parallel",
-    window_limit: int = WINDOW_LIMIT,
-    broadcast_rows: int = BROADCAST_ROWS,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    df: DataFrame, columns: Sequence[str], *, neutral_nulls: bool = False, method: str = "parallel"
 ) -> DataFrame:
     """Add ``p_<column>``, the ascending percent rank of each column over all rows.
 
-    ``method`` is ``"parallel"`` (the default), ``"window"`` (built-in
-    window, one task) or ``"auto"``, which counts the rows and picks the
-    window below ``window_limit``.
+    ``method`` is ``"parallel"`` (the default) or ``"window"`` (built-in window, one task).
     """
-    columns = list(columns)
-    if method not in ("auto", "window", "parallel"):
-        raise ValueError(f"unknown method {method!r}")
     if method == "window":
-        return _window_ranks(df, columns, neutral_nulls)
-    base = materialize(df)
-    if method == "auto" and base.count() <= window_limit:
-        return _window_ranks(base, columns, neutral_nulls)
-    return _parallel_ranks(base, columns, neutral_nulls, broadcast_rows, rows_per_bucket)
+        return _window_ranks(df, list(columns), neutral_nulls)
+    if method == "parallel":
+        return _parallel_ranks(materialize(df), list(columns), neutral_nulls)
+    raise ValueError(f"unknown method {method!r}")
 
 
 def _window_ranks(df: DataFrame, columns: list[str], neutral_nulls: bool) -> DataFrame:
@@ -92,84 +64,34 @@ def _window_ranks(df: DataFrame, columns: list[str], neutral_nulls: bool) -> Dat
     return df.withColumns(ranks)
 
 
-def _parallel_ranks(
-    base: DataFrame, columns: list[str], neutral_nulls: bool, broadcast_rows: int, rows_per_bucket: int
-) -> DataFrame:
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)
-    ])
-    long = base.select(F.explode(entries).alias("e")).select("e.k", "e.v")
-    if neutral_nulls:
-        long = long.where(F.col("v").isNotNull())
-    hist = materialize(long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")))
-
-    # Per column: distinct non-NULL values, rows, NULL rows and cut points over the distinct values,
-    # thinned to the bucket count the column's size needs.
-    fractions = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    stats = (
-        hist.groupBy("k")
-        .agg(
-            F.count("v").alias("values"),
-            F.sum("c").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("nulls"),
-            F.percentile_approx("v", fractions, 4 * MAX_BUCKETS).alias("cuts"),
-        )
-        .collect()
-    )
-    cuts: dict[int, list[float]] = {}
-    for row in stats:
-        buckets = min(MAX_BUCKETS, max(1, math.ceil(row["values"] / rows_per_bucket)))
-        step = MAX_BUCKETS // buckets
-        chosen = row["cuts"][step - 1::step][: buckets - 1] if buckets > 1 else []
-        cuts[row["k"]] = sorted(set(chosen))
-    cut_arrays = F.array(*[
-        F.array(*[F.lit(float(x)) for x in cuts.get(i, [])]).cast("array<double>") for i in range(len(columns))
-    ])
-    bucket = F.when(F.col("v").isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(F.element_at(cut_arrays, F.col("k") + 1), lambda x: x < F.col("v")))
-    )
-    bucketed = hist.withColumn("b", bucket)
-
-    # Bucket sizes -> exclusive offsets per column; bounded by columns x buckets. With one bucket per
-    # column (up to ``rows_per_bucket`` distinct values) the offsets follow from the NULL counts alone.
-    totals: dict[int, int] = {row["k"]: row["rows"] for row in stats}
-    values: dict[int, int] = {row["k"]: row["values"] + (1 if row["nulls"] else 0) for row in stats}
-    offsets: dict[tuple[int, int], int] = {}
-    if all(not c for c in cuts.values()):
-        for row in stats:
-            offsets[(row["k"], -1)] = 0
-            offsets[(row["k"], 0)] = row["nulls"]
-    else:
-        counts = bucketed.groupBy("k", "b").agg(F.sum("c").alias("c")).collect()
-        for k in range(len(columns)):
-            running = 0
-            for row in sorted((r for r in counts if r["k"] == k), key=lambda r: r["b"]):
-                offsets[(k, row["b"])] = running
-                running += row["c"]
-    stride = MAX_BUCKETS + 2
-    offset_map = F.create_map(*[
-        x for (k, b), off in offsets.items() for x in (F.lit(k * stride + b + 1), F.lit(off))
-    ]) if offsets else F.create_map().cast("map<int,bigint>")
-    total_map = F.create_map(*[x for k, n in totals.items() for x in (F.lit(k), F.lit(n))]) \
-        if totals else F.create_map().cast("map<int,bigint>")
-
-    within = Window.partitionBy("k", "b").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    n = F.element_at(total_map, F.col("k"))
-    smaller = F.element_at(offset_map, F.col("k") * stride + F.col("b") + 1) + F.coalesce(
-        F.sum("c").over(within), F.lit(0)
-    )
-    ranked = bucketed.select(
-        "k", "v", F.when(n > 1, smaller.cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0)).alias("p")
-    )
+def value_histogram(base: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per column number ``k`` and non-NULL value ``v``, and the range ``part`` that holds the value."""
+    entries = F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])
+    long = base.select(F.explode(entries).alias("e")).select("e.k", "e.v").where(F.col("v").isNotNull())
+    counts = materialize(long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")))
+    return materialize(counts.repartitionByRange("k", "v").withColumn("part", F.spark_partition_id()))
+
 
-    out = base
+def _parallel_ranks(base: DataFrame, columns: list[str], neutral_nulls: bool) -> DataFrame:
+    hist = value_histogram(base, columns)
+    totals = base.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    before = lambda w: F.coalesce(F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = hist.groupBy("k", "part").agg(F.sum("c").alias("c"))
+    parts = parts.select("k", "part", before(Window.partitionBy("k").orderBy("part")).alias("_before"))
+    ranked = hist.join(parts, ["k", "part"]).select(
+        "k", "v", (F.col("_before") + before(Window.partitionBy("k", "part").orderBy("v"))).alias("smaller")
+    )
+    ranked = materialize(ranked)
+    out, spread = base, F.xxhash64(*base.columns)
     for i, c in enumerate(columns):
-        side = ranked.where(F.col("k") == i).select(F.col("v").alias("_rank_v"), F.col("p").alias(rank_column(c)))
-        if values.get(i, 0) <= broadcast_rows:
-            side = F.broadcast(side)
-        out = out.join(side, F.col(c).cast("double").eqNullSafe(F.col("_rank_v")), "left").drop("_rank_v")
-        if neutral_nulls:
-            out = out.withColumn(rank_column(c), F.coalesce(F.col(rank_column(c)), F.lit(0.5)))
+        nulls = 0 if neutral_nulls else totals["rows"] - totals[f"n{i}"]
+        others = max(1, totals[f"n{i}"] + nulls - 1)
+        side = ranked.where(F.col("k") == i).select(
+            F.col("v").alias("_v"), F.lit(0).cast("bigint").alias("_s"), ((F.col("smaller") + nulls) / others).alias(rank_column(c))
+        )
+        own = F.when(F.col(c).isNull(), spread).otherwise(F.lit(0))
+        value = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        out = out.withColumns({"_own": own, "_value": value})
+        out = out.join(side, (out["_value"] == side["_v"]) & (out["_own"] == side["_s"]), "left").drop("_own", "_value", "_v", "_s")
+        out = out.withColumn(rank_column(c), F.coalesce(rank_column(c), F.lit(0.5 if neutral_nulls else 0.0)))
     return out

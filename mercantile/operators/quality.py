@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercantile.functions.columns import numeric_zip, time_text_unparsed
+from mercantile.functions.columns import time_text_unparsed
 from mercantile.sources.raw import RAW_TABLES, RawTables
 
 
@@ -70,11 +70,12 @@ def raw_quality_report(raw: RawTables) -> DataFrame:
         names, F.col("product_category_name") == F.col("_name"), "left_anti")
     parts.append(_check("raw_products", "untranslated_category", _count(untranslated)))
 
-    geo_zips = geo.select(numeric_zip("geolocation_zip_code_prefix", "geolocation_zip_code_prefix").alias("_zip")) \
+    # A malformed prefix has no place either; it is counted, not an error.
+    geo_zips = geo.select(F.col("geolocation_zip_code_prefix").try_cast("bigint").alias("_zip")) \
         .where(F.col("_zip").isNotNull()).distinct()
     for table, df, column in (("raw_customers", customers, "customer_zip_code_prefix"),
                               ("raw_sellers", sellers, "seller_zip_code_prefix")):
-        zips = df.select(numeric_zip(column, column).alias("zip"))
+        zips = df.select(F.col(column).try_cast("bigint").alias("zip"))
         unlocated = zips.join(geo_zips, F.col("zip") == F.col("_zip"), "left_anti")
         parts.append(_check(table, "unlocated_zip", _count(unlocated)))
     return reduce(DataFrame.unionByName, parts)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantile.operators import core
+from mercantile.operators import core, quality
 from mercantile.plans.layers import CORE_TABLES, Layers
 from mercantile.sources.raw import RawTables
 from mercantile.sources.tables import export_scores, replace_table, table_counts
@@ -88,3 +88,16 @@ def core_layer_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def full_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full refresh into the default folder under the warehouse."""
     return full_refresh(spark, raw_dir, default_target(spark, "full_refresh"))
+
+
+def write_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replace the stored validation report on the raw tables and return it."""
+    report = quality.raw_quality_report(RawTables(spark, raw_dir))
+    return replace_table(report, default_target(spark, "raw_quality_report"))
+
+
+def write_time_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replace the stored list of raw time text that does not parse and return it."""
+    raw = RawTables(spark, raw_dir)
+    rows = quality.unparseable_time_quarantine(raw.order_items, raw.reviews)
+    return replace_table(rows, default_target(spark, "unparseable_time_quarantine"))

@@ -21,6 +21,8 @@ from mercantile.sources.tables import replace_table, write_csv
 
 # A NULL marker no real field holds, so that only an unquoted empty field is NULL.
 _NULL_MARKER = "\u0000"
+# Tables whose text may hold line breaks. Their files can't be split; all others are read by several tasks each.
+MULTILINE_TABLES = frozenset({"raw_reviews"})
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -33,7 +35,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     schema = RAW_SCHEMAS[table]
     text = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", table in MULTILINE_TABLES)
         .option("escape", '"')
         .option("nullValue", _NULL_MARKER)
         .option("emptyValue", "")

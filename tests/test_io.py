@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercantile.functions.columns import parse_time_text
+from mercantile.operators import quality
 from mercantile.plans import jobs, refresh
 from mercantile.plans.layers import Layers
 from mercantile.sources.csv_files import load_raw_files, read_raw_csv
-from mercantile.sources.raw import RAW_SCHEMAS, RAW_TABLES
+from mercantile.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables
 from mercantile.sources.tables import write_csv
 
 
@@ -55,7 +56,7 @@ def test_unparseable_time_becomes_null(spark):
     # Made-up deadline texts, valid and malformed.
     texts = ["2022-03-07 10:11:12", " 2022-3-7 1:2:3 ", "2022-03-07", "2022-03-07 10:11:12.5", "2022/03/07 10:11:12",
              "2022-13-01 00:00:00", "2021-02-29 00:00:00", "n/a", "", "2022-03-07T10:11:12", "22-03-07 10:11:12",
-             "2022-03-07 10:11:60", None]
+             "2022-03-07 10:11:60", "2022-03-07 10:11:12\n", "2022-03-07 10:11:12\r\n", None]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_time_text("s")).collect()]
     assert got[:2] == [dt.datetime(2022, 3, 7, 10, 11, 12), dt.datetime(2022, 3, 7, 1, 2, 3)]
@@ -88,3 +89,14 @@ def test_register_views_for_sql(spark, data_dir):
     assert "mk_sales_with_distance" in names
     via_sql = spark.sql("SELECT count(*) AS n FROM mk_sales").first()["n"]
     assert via_sql == layers.sales.count()
+
+
+def test_malformed_zip_is_counted_in_the_quality_report(spark, data_dir, scratch):
+    raw = RawTables(spark, str(data_dir / "sf0.001"))
+    # A made-up customer whose zip prefix is no number.
+    extra = spark.createDataFrame([("c", "u", "12x45", "city", "SP")], RAW_SCHEMAS["raw_customers"])
+    tables = {name: raw[name] for name in RAW_TABLES}
+    unlocated = lambda report: {(r["table_name"], r["check_name"]): r["bad_rows"] for r in report.collect()}[("raw_customers", "unlocated_zip")]
+    before = unlocated(quality.raw_quality_report(tables))
+    tables["raw_customers"] = tables["raw_customers"].unionByName(extra)
+    assert unlocated(quality.raw_quality_report(tables)) == before + 1

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mercantile.functions.ranking import percent_ranks
+from mercantile.functions.ranking import percent_ranks, value_histogram
 
 
 def _rows(n: int, seed: int = 7):
@@ -27,7 +27,7 @@ def test_parallel_equals_window(spark, neutral):
     df = spark.createDataFrame(_rows(3000), "id string, tied double, spread double, hot long")
     cols = ["tied", "spread", "hot"]
     window = percent_ranks(df, cols, neutral_nulls=neutral, method="window")
-    parallel = percent_ranks(df, cols, neutral_nulls=neutral, method="parallel", rows_per_bucket=50)
+    parallel = percent_ranks(df, cols, neutral_nulls=neutral, method="parallel")
     a = {r["id"]: tuple(r[f"p_{c}"] for c in cols) for r in window.collect()}
     b = {r["id"]: tuple(r[f"p_{c}"] for c in cols) for r in parallel.collect()}
     assert a.keys() == b.keys()
@@ -38,9 +38,15 @@ def test_parallel_equals_window(spark, neutral):
 def test_parallel_without_broadcast_equals_window(spark):
     df = spark.createDataFrame(_rows(800, seed=3), "id string, tied double, spread double, hot long")
     window = percent_ranks(df, ["spread"], method="window")
-    shuffled = percent_ranks(df, ["spread"], method="parallel", broadcast_rows=0, rows_per_bucket=20)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = percent_ranks(df, ["spread"], method="parallel")
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        b = {r["id"]: r["p_spread"] for r in shuffled.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     a = {r["id"]: r["p_spread"] for r in window.collect()}
-    b = {r["id"]: r["p_spread"] for r in shuffled.collect()}
     assert a == pytest.approx(b, abs=1e-12)
 
 
@@ -65,3 +71,17 @@ def test_rank_never_decreases_with_value(spark):
     rows.sort(key=lambda r: r["spread"])
     ranks = [r["p_spread"] for r in rows]
     assert ranks == sorted(ranks)
+
+
+@pytest.mark.parametrize("parts", [4, 16])
+def test_no_range_of_values_is_far_above_the_average(spark, parts):
+    df = spark.range(20_000).select((F.col("id") * 7 % 20_000).alias("x"))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in value_histogram(df, ["x"]).groupBy("part").count().collect()]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert len(sizes) > parts / 2 and max(sizes) < 2.5 * sum(sizes) / len(sizes)
