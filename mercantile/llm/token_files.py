@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Words in which the tokenizer starts anew between letters and other characters.
 _PLAIN = re.compile(f"[!-&(-~{_LETTERS}]+")
 _PARTS = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}]+")
+_WORD = re.compile(f"[{_LETTERS}]+")
 
 
 class WordIds(dict):
@@ -41,6 +43,13 @@ class WordIds(dict):
     def __init__(self, model: str):
         super().__init__()
         self.encoder = Tokenizer.from_str(model)
+        # How the model spells each letter, so that words of letters need neither normaliser nor splitter.
+        letters = filter(re.compile(f"[{_LETTERS}]").match, map(chr, range(256)))
+        self.spelling = str.maketrans({c: self._spell(c) for c in letters})
+
+    def _spell(self, letter: str) -> str:
+        plain = self.encoder.normalizer.normalize_str(letter) if self.encoder.normalizer else letter
+        return "".join(piece for piece, _ in self.encoder.pre_tokenizer.pre_tokenize_str(plain))
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoder.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -48,8 +57,13 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED:
             self.clear()
-        parts = _PARTS.findall(word) if _PLAIN.fullmatch(word) else [word]
-        ids = self[word] = self._encode(word) if len(parts) == 1 else b"".join([self[part] for part in parts])
+        if _WORD.fullmatch(word):
+            ids = array("I", [token.id for token in self.encoder.model.tokenize(word.translate(self.spelling))]).tobytes()
+        elif _PLAIN.fullmatch(word) and len(parts := _PARTS.findall(word)) > 1:
+            ids = b"".join([self[part] for part in parts])
+        else:
+            ids = self._encode(word)
+        self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
