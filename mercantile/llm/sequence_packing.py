@@ -157,6 +157,11 @@ def pack_documents(
     def lay_out(keys: list, shard: list[np.ndarray], position: int, key_type: pa.DataType) -> Iterator[pa.RecordBatch]:
         """Pieces of a shard that begins ``position`` tokens into the task's sequences."""
         first = TaskContext.get().partitionId() << 36
+        types = [key_type, *[pa.int64()] * 5, pa.binary()]
+
+        def batch(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+
         rows: list[tuple] = []
         for at in packing_order(shard, Bm25(shard, shared.value, mean_length), position, length):
             ids, start = shard[at], 0
@@ -164,10 +169,11 @@ def pack_documents(
                 size = min(len(ids) - start, length - position % length)
                 rows.append((keys[at], start, size, len(ids), first + position // length, position % length, ids[start : start + size].astype("<u4").tobytes()))
                 start, position = start + size, position + size
-        types = [key_type, *[pa.int64()] * 5, pa.binary()]
-        for some in range(0, len(rows), 2000):
-            columns = zip(*rows[some : some + 2000], strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types, strict=True)], names=names)
+                if len(rows) == 2000:
+                    yield batch(rows)
+                    rows = []
+        if rows:
+            yield batch(rows)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, shard, size, position, key_type = [], [], 0, 0, pa.int64()

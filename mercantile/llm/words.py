@@ -23,7 +23,7 @@ NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Texts are hashed together until their bytes reach this many.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _powers: dict[str, np.ndarray] = {}
 
 
