@@ -1,8 +1,9 @@
 """Batch jobs over a folder of raw tables.
 
 Every function takes a SparkSession and the folder that holds the nine raw
-tables (``<raw_dir>/<table>.parquet``) and returns a lazy DataFrame; the
-caller decides whether to show, count, write or export it. Parameters such
+tables (``<raw_dir>/<table>.parquet``) and returns a DataFrame; the caller
+decides whether to show, count, write or export it. Jobs that read an
+intermediate table several times, such as the scores, store it when called. Parameters such
 as evidence minimums keep their business defaults.
 """
 
@@ -13,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from mercantile.functions.scoring import score_bands, tier_distribution
-from mercantile.operators import drivers, products, quality, reports, sellers
+from mercantile.operators import drivers, loyalty, products, quality, reports, sellers
 from mercantile.plans.layers import Layers
 
 
@@ -255,6 +256,15 @@ def review_by_delay_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.review_by_delay_days(layers.orders_enriched, layers.reviews_latest)
 
 
+def customer_retention_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    layers = _layers(spark, raw_dir)
+    return loyalty.customer_retention_cohorts(layers.core_orders, layers.core_order_items, layers.core_customers)
+
+
+def review_complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return loyalty.review_complaint_words(_layers(spark, raw_dir).raw.reviews)
+
+
 def late_delivery_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
     layers = _layers(spark, raw_dir)
     return reports.late_delivery_by_route(

@@ -92,11 +92,6 @@ class Layers:
     def geo_zip_centroids(self) -> DataFrame:
         return self._core("geo_zip_centroids", lambda: core.geo_zip_centroids(self.raw.geolocation))
 
-    def core_table(self, name: str) -> DataFrame:
-        if name not in CORE_TABLES:
-            raise KeyError(name)
-        return getattr(self, name)
-
     def register_views(self, prefix: str = "") -> list[str]:
         """Register the core tables and the order and sales views as session views."""
         names = []
