@@ -117,7 +117,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("_n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     parts = parts.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return files.join(parts, "part").select("doc_id", (F.col("_before") + F.col("first")).alias("start"), "n_tokens", "ids")
+    # Two numbers for each file are sent everywhere, so that the ids stay where they are read.
+    return files.join(F.broadcast(parts), "part").select("doc_id", (F.col("_before") + F.col("first")).alias("start"), "n_tokens", "ids")
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:
