@@ -4,7 +4,9 @@ Three patterns find assignments of secrets, access keys and long hexadecimal
 strings. Further long tokens of letters and digits are only candidates: their
 hashes are counted over the whole corpus by distinct owners and repositories. A
 value that many owners have is a widely copied example; one that stays with few
-looks live, and its candidates are added to what the patterns found.
+looks live, and its candidates are added to what the patterns found. A value of a
+single owner is live however often it is repeated; how many repositories have it
+counts only if several owners share it.
 
 Spans count characters, end exclusive. A text that is NULL or empty has none.
 Values whose owner or repository is unknown count as one more owner or
@@ -25,7 +27,7 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "live")
 MIN_ASSIGNED = 8
-#: A value with more owners or repositories than these is a copied example.
+#: A value with more owners than these, or shared by several in more repositories, is a copied example.
 MAX_OWNERS = 2
 MAX_REPOSITORIES = 10
 
@@ -80,7 +82,7 @@ def find_credentials(
         F.count_distinct(F.coalesce(F.col("owner").cast("string"), F.lit(""))).alias("owners"),
         F.count_distinct(F.coalesce(F.col("repository").cast("string"), F.lit(""))).alias("repositories"),
     )
-    live = owners.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).select("key")
+    live = owners.where((F.col("owners") <= max_owners) & ((F.col("owners") == 1) | (F.col("repositories") <= max_repositories))).select("key")
     added = candidates.join(live, "key").groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("live"))
     return spans.join(added, "row", "left").select(
         "doc_id", "text_hash", "found", F.coalesce("live", F.array().cast(f"array<{_SPAN}>")).alias("live"),

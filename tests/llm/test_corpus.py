@@ -128,6 +128,15 @@ def test_credentials_and_ownership(spark):
     assert masked[0] == 'é [SECRET]" [SECRET]' and masked[2] == copied and masked[5] is None and len(masked) == 7
 
 
+def test_credentials_that_one_owner_repeats_are_live(spark):
+    # Made-up credentials: one in 12 documents of one owner, one in 12 documents of two owners.
+    own, shared = "Qr7" + "m4Tz8" * 5, "Lp2" + "v6Wd1" * 5
+    rows = [(i, own, "a") for i in range(12)] + [(12 + i, shared, "ab"[i % 2]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = {r["doc_id"]: r["text"] for r in credentials.mask_credentials(docs).collect()}
+    assert masked == {i: "[SECRET]" if i < 12 else shared for i in range(24)}
+
+
 def test_benchmark_passages_equal_all_windows(spark):
     rnd = random.Random(3)
     say = lambda n: " ".join(rnd.choices("a B c é".split(), k=n))
