@@ -200,3 +200,13 @@ def test_views_of_a_conversation(spark):
     )
     assert [bob["text"][m["start"] : m["end"]] for m in bob["mask"]] == ["Yo < |im_end|><|im_end|>"]
     assert chat_views.speaker_views(chats, turns_per_part=2).count() == 6
+
+
+def test_views_keep_equal_turns_without_numbers_or_ids(spark):
+    # Made-up turns: 40 greetings at turn 0 without a conversation, a repeated yes without turn numbers, and a long talk sent twice.
+    turns = [(None, 0, "ann", "Hi")] * 40 + [(1, None, "bob", "yes")] * 3 + [(2, i, "eve", f"t{i}") for i in range(0, 250, 10)] * 2
+    chats = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    views = chat_views.speaker_views(chats, turns_per_part=8).orderBy("conv_id", "part").collect()
+    assert [(r["conv_id"], r["part"], r["n_turns"]) for r in views] == [*((None, i, 8) for i in range(5)), (1, 0, 3), (2, 0, 8), (2, 1, 8), (2, 2, 8), (2, 3, 1)]
+    said = re.findall(r"t\d+", "".join(r["text"] for r in views if r["conv_id"] == 2))
+    assert said == [f"t{i}" for i in range(0, 250, 10)]
