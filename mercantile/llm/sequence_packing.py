@@ -31,7 +31,7 @@ from mercantile.sources.tables import materialize
 SEQUENCE = 2048
 #: Tokens of a shard, which one task holds at a time.
 SHARD_TOKENS = 4_000_000
-#: Rarest terms of a document that make its query.
+#: Terms of a document that are looked up at a time, rarest first.
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 
@@ -99,18 +99,19 @@ class Bm25:
         self.starts = np.searchsorted(term[order], np.arange((1 << 16) + 1))
         self.terms, self.idf, self.size = terms, idf, len(docs)
 
-    def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share any of the query's terms, best first."""
+    def neighbours(self, doc: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share any term with ``doc``: the best by its rarest terms, then by the next ones.
+
+        The caller marks in ``unused`` what it takes; the rest of the terms is looked up only if it asks for more.
+        """
         query = self.terms[doc]
         query = query[self.starts[query + np.int64(1)] - self.starts[query] > 1]
-        if len(query) > QUERY_TERMS:
-            query = query[np.argpartition(-self.idf[query], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(query):
-            return query
-        lists = [slice(self.starts[t], self.starts[t + 1]) for t in query.astype(np.int64)]
-        score = np.bincount(np.concatenate([self.owner[x] for x in lists]), np.concatenate([self.weight[x] for x in lists]), self.size)
-        found = np.flatnonzero((score > 0) & unused)
-        return found[np.argsort(-score[found], kind="stable")]
+        query = query[np.argsort(-self.idf[query], kind="stable")].astype(np.int64)
+        for at in range(0, len(query), QUERY_TERMS):
+            lists = [slice(self.starts[t], self.starts[t + 1]) for t in query[at : at + QUERY_TERMS]]
+            score = np.bincount(np.concatenate([self.owner[x] for x in lists]), np.concatenate([self.weight[x] for x in lists]), self.size)
+            found = np.flatnonzero((score > 0) & unused)
+            yield from found[np.argsort(-score[found], kind="stable")].tolist()
 
 
 def packing_order(docs: list[np.ndarray], index: Bm25, filled: int, length: int = SEQUENCE) -> list[int]:
@@ -125,7 +126,7 @@ def packing_order(docs: list[np.ndarray], index: Bm25, filled: int, length: int
                 unused[seed] = False
                 filled += len(docs[seed])
             room, last = -filled % length, -1
-            for last in index.neighbours(seed, unused).tolist() if room else ():
+            for last in index.neighbours(seed, unused) if room else ():
                 order.append(last)
                 unused[last] = False
                 filled += len(docs[last])

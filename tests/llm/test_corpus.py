@@ -72,6 +72,14 @@ def test_packing_holds_every_token_once(docs):
         assert np.frombuffer(ids, dtype="<u4").tolist() == [*encoder.encode(TEXTS[i] or "", add_special_tokens=False).ids, 1]
 
 
+def test_packing_looks_up_all_terms_of_a_long_document():
+    long, rare, common, other = np.arange(100, 141), np.arange(100, 140), np.array([140, 7]), np.array([8, 9])
+    docs = [d.astype("<u2") for d in (long, other, common, rare)]
+    idf = np.ones(1 << 16, dtype=np.float32)
+    idf[140] = 0.1
+    assert sequence_packing.packing_order(docs, sequence_packing.Bm25(docs, idf, 20.0), 0, 1000) == [0, 3, 2, 1]
+
+
 def _quality(text):
     words, lines = SPACED.findall(text or ""), [x for x in (text or "").split("\n") if SPACED.search(x)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
