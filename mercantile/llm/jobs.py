@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantile.llm import chat_views, credentials, decontamination, language_id, sequence_packing, shingle_join, target_quality, token_counts, token_files, toxicity
+from mercantile.llm import centroids, chat_views, credentials, decontamination, language_id, repeated_spans, sequence_packing, shingle_join, target_quality, token_counts, token_files, toxicity
 from mercantile.sources.tables import checkpoint_dir
 
 
@@ -122,3 +122,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     pieces = pack(_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes or more that stood earlier in the corpus."""
+    found = repeated_spans.remove_repeats(_table(spark, folder, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings after five rounds of k-means."""
+    return centroids.cluster_report(_table(spark, folder, "embeddings"))
