@@ -171,8 +171,8 @@ def automata(benchmark: DataFrame, item_id: str, text: str, window: int, words_p
 def _scan_with(shared: list[Broadcast]):
     @F.arrow_udf(FOUND)
     def scan(text: pa.Array) -> pa.Array:
-        texts, out = text_bytes(text), []
-        for _, some in blocks(texts):
+        out = []
+        for some in (some for at in range(0, len(text), 1024) for _, some in blocks(text_bytes(text.slice(at, 1024)))):
             found = shared[0].value.scan(some)
             for more in shared[1:]:
                 found = [_joined(a, b) for a, b in zip(found, more.value.scan(some), strict=True)]

@@ -8,7 +8,9 @@ been taken off. Equal beginnings are grouped again, and their counts add up on t
 way. Only digests of turns are moved, and every grouping adds up within its tasks
 first, so a beginning that a third of all conversations share is no hot spot.
 
-There is one step per turn of the longest conversation. A missing role or text is
+Below the last turn that different conversations have in common there is nothing to
+merge, so these nodes are made in one step, however long a conversation goes on.
+From there up, each turn is one step. A missing role or text is
 empty. A missing list of turns is a conversation without turns, which ends at the
 root. Each row is one conversation, also if its id is repeated or missing. Without
 conversations there is no node.
@@ -20,11 +22,15 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from mercantile.sources.tables import materialize
 
+#: Name of the node where all conversations start.
+ROOT = b""
+
 
 def gather_turns(rows: DataFrame, *, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """conv_id and ``turns`` (role and text) in ascending order of ``turn``, those without a number first.
@@ -40,18 +46,49 @@ def _filled(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _digest(*of: Column) -> Column:
-    """128 bits that tell values apart."""
-    return F.struct(F.xxhash64(*of).alias("a"), F.xxhash64(F.lit(1), *of).alias("b"))
+_PATH = pa.list_(pa.struct([("node", pa.binary()), ("size", pa.int64())]))
+
+
+@F.arrow_udf(ArrayType(StructType().add("node", BinaryType()).add("size", LongType())))
+def _path(turns: pa.Array) -> pa.Array:
+    """Name of the node that each turn leads to, a digest of all turns so far, and the bytes of its text."""
+    paths = []
+    for talk in turns.to_pylist():
+        node, path = ROOT, []
+        for turn in talk or []:
+            role, text = ((turn[c] or "").encode() for c in ("role", "text"))
+            node = hashlib.blake2b(node + len(role).to_bytes(8) + role + text, digest_size=16).digest()
+            path.append({"node": node, "size": len(text)})
+        paths.append(path)
+    return pa.array(paths, type=_PATH)
+
 
+def _node(depth: int | Column) -> Column:
+    """Name of the node of a path at ``depth``."""
+    depth = F.lit(depth) if isinstance(depth, int) else depth
+    return F.when(depth == 0, F.lit(ROOT)).otherwise(F.try_element_at("path", F.greatest(depth, F.lit(1)))["node"])
 
-def _path(turns: Column) -> Column:
-    """Digest and bytes of each turn."""
-    def step(t: Column) -> Column:
-        role, text = _filled(t["role"]), _filled(t["text"])
-        return F.struct(_digest(role, text).alias("turn"), F.octet_length(text).cast("bigint").alias("size"))
 
-    return F.coalesce(F.transform(turns, step), F.array().cast("array<struct<turn:struct<a:bigint,b:bigint>,size:bigint>>"))
+def _last_shared_depth(classes: DataFrame, deepest: int) -> int:
+    """The greatest depth at which different conversations still have a node in common."""
+    low, high = 0, deepest
+    while low < high:
+        depth = (low + high + 1) // 2
+        if classes.where(F.size("path") >= depth).groupBy(_node(depth)).count().where("count > 1").isEmpty():
+            high = depth - 1
+        else:
+            low = depth
+    return low
+
+
+def _own_ends(classes: DataFrame, shared: int) -> DataFrame:
+    """Nodes deeper than ``shared``, which only equal conversations have."""
+    turns = classes.where(F.size("path") > shared).withColumn("depth", F.explode(F.sequence(F.lit(shared + 1), F.size("path"))))
+    turns = turns.select(_node(F.size("path")).alias("end"), _node(F.col("depth")).alias("node"), _node(F.col("depth") - 1).alias("parent"), "depth",
+                         "conv_id", "n_convs", (F.col("depth") < F.size("path")).cast("bigint").alias("n_children"), F.element_at("path", F.col("depth"))["size"].alias("size"))
+    below = F.sum("size").over(Window.partitionBy("end").orderBy(F.desc("depth")))
+    return turns.select("node", "parent", F.col("depth").cast("bigint"), "conv_id", "n_convs", "n_children", F.lit(1).cast("bigint").alias("n_leaves"),
+                        ((F.col("n_convs") - 1) * below).alias("saved_bytes"))
 
 
 def build_trie(conversations: DataFrame, *, conv_id: str = "conv_id", turns: str = "turns") -> tuple[DataFrame, DataFrame]:
@@ -61,36 +98,26 @@ def build_trie(conversations: DataFrame, *, conv_id: str = "conv_id", turns: str
     n_children, n_leaves (nodes without children from here on) and saved_bytes (text that members share, from here
     on). Ends have node and conv_id of each conversation that has no more turns there.
     """
-    paths = materialize(conversations.select(F.col(conv_id).alias("conv_id"), _path(F.col(turns)).alias("path")))
-    deepest = paths.agg(F.max(F.size("path"))).first()[0]
-    levels, nodes = [], None
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        found = paths.where(F.size("path") == depth).select(
-            "path", "conv_id", F.lit(1).cast("bigint").alias("convs"), *[F.lit(0).cast("bigint").alias(c) for c in ("child", "leaves", "saved")],
-        )
-        if nodes is not None:
-            shorter = F.slice("path", 1, depth)
-            found = found.union(nodes.select(shorter, "conv_id", "n_convs", F.lit(1).cast("bigint"), "n_leaves", "saved_bytes"))
-        merged = found.groupBy("path").agg(
-            F.min("conv_id").alias("conv_id"), F.sum("convs").alias("n_convs"), F.sum("child").alias("n_children"),
+    paths = materialize(conversations.select(F.col(conv_id).alias("conv_id"), _path(turns).alias("path")))
+    ends = paths.select(_node(F.size("path")).alias("node"), "conv_id")
+    classes = materialize(paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")))
+    deepest = classes.agg(F.max(F.size("path"))).first()[0]
+    shared = _last_shared_depth(classes, deepest or 0)
+    tree = _own_ends(classes, shared)
+    size = F.aggregate(F.slice("path", shared + 1, F.size("path")), F.lit(0).cast("bigint"), lambda a, t: a + t["size"])
+    nodes = classes.where(F.size("path") > shared).select("path", "conv_id", "n_convs", F.lit(1).cast("bigint").alias("n_leaves"), ((F.col("n_convs") - 1) * size).alias("saved_bytes"))
+    none = F.lit(0).cast("bigint")
+    for depth in range(shared, -1, -1):
+        ended = classes.where(F.size("path") == depth).select("path", "conv_id", "n_convs", none.alias("child"), none.alias("leaves"), none.alias("saved"))
+        longer = nodes.select(F.slice("path", 1, depth), "conv_id", "n_convs", F.lit(1).cast("bigint"), "n_leaves", "saved_bytes")
+        merged = ended.union(longer).groupBy("path").agg(
+            F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.sum("child").alias("n_children"),
             F.greatest(F.sum("leaves"), F.lit(1)).alias("n_leaves"), F.sum("saved").alias("below"),
         )
         own = (F.col("n_convs") - 1) * F.coalesce(F.try_element_at("path", F.lit(-1))["size"], F.lit(0))
         nodes = materialize(merged.withColumn("saved_bytes", F.col("below") + own).drop("below"))
-        parent = _digest(F.slice("path", 1, depth - 1)) if depth else F.lit(None).cast("struct<a:bigint,b:bigint>")
-        levels.append(nodes.select(
-            _digest(F.col("path")).alias("node"), parent.alias("parent"), F.lit(depth).cast("bigint").alias("depth"),
-            "conv_id", "n_convs", "n_children", "n_leaves", "saved_bytes",
-        ))
-    ends = paths.select(_digest(F.col("path")).alias("node"), "conv_id")
-    if not levels:
-        kind = conversations.schema[conv_id].dataType.simpleString()
-        names = "node struct<a:bigint,b:bigint>, parent struct<a:bigint,b:bigint>, depth bigint"
-        counts = "n_convs bigint, n_children bigint, n_leaves bigint, saved_bytes bigint"
-        return conversations.sparkSession.createDataFrame([], f"{names}, conv_id {kind}, {counts}, parent_conv_id {kind}"), ends
-    tree = levels[0]
-    for level in levels[1:]:
-        tree = tree.union(level)
+        parent = _node(depth - 1) if depth else F.lit(None).cast("binary")
+        tree = tree.union(nodes.select(_node(depth), parent, F.lit(depth).cast("bigint"), "conv_id", "n_convs", "n_children", "n_leaves", "saved_bytes"))
     above = tree.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     return tree.join(above, "parent", "left"), ends
 
@@ -100,18 +127,18 @@ def _sha256_of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     node, running = None, None
 
     def done() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"a": node[0], "b": node[1], "ends_sha256": running.hexdigest()}])
+        return pa.RecordBatch.from_pylist([{"node": node, "ends_sha256": running.hexdigest()}])
 
     for batch in batches:
-        for a, b, ids in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-            if (a, b) == node:
+        for name, ids in zip(*(batch.column(k).to_pylist() for k in range(2)), strict=True):
+            if name == node:
                 running.update(b",")
             else:
-                if node:
+                if running:
                     yield done()
-                node, running = (a, b), hashlib.sha256()
+                node, running = name, hashlib.sha256()
             running.update(ids.encode())
-    if node:
+    if running:
         yield done()
 
 
@@ -121,11 +148,11 @@ def digest_ends(ends: DataFrame) -> DataFrame:
     Ids are put in order by all tasks together. What is left to one task is to read the finished pieces of text of a
     node one after the other.
     """
-    ordered = ends.where("conv_id is not null").select("node.a", "node.b", "conv_id").repartitionByRange("a", "b", "conv_id")
-    chunks = ordered.withColumn("chunk", F.spark_partition_id()).groupBy("a", "b", "chunk").agg(F.sort_array(F.collect_list("conv_id")).alias("ids"))
-    chunks = chunks.select("a", "b", F.array_join(F.col("ids").cast("array<string>"), ",").alias("text"), F.col("ids")[0].alias("first"))
-    chunks = chunks.repartition("a", "b").sortWithinPartitions("a", "b", "first").select("a", "b", "text")
-    return chunks.mapInArrow(_sha256_of_chunks, "a bigint, b bigint, ends_sha256 string").select(F.struct("a", "b").alias("node"), "ends_sha256")
+    ordered = ends.where("conv_id is not null").select("node", "conv_id").repartitionByRange("node", "conv_id")
+    chunks = ordered.withColumn("chunk", F.spark_partition_id()).groupBy("node", "chunk").agg(F.sort_array(F.collect_list("conv_id")).alias("ids"))
+    chunks = chunks.select("node", F.array_join(F.col("ids").cast("array<string>"), ",").alias("text"), F.col("ids")[0].alias("first"))
+    chunks = chunks.repartition("node").sortWithinPartitions("node", "first").select("node", "text")
+    return chunks.mapInArrow(_sha256_of_chunks, "node binary, ends_sha256 string")
 
 
 def trie_report(conversations: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercantile.llm.interleave import cut_shards, earlier_copies
-from mercantile.llm.words import mix, text_bytes
+from mercantile.llm.words import few_rows, mix, text_bytes
 
 LENGTH = 100
 ANCHOR = 24
@@ -145,7 +145,7 @@ def _read_pieces(length: int, anchor: int):
     """anchor, piece, id, mark, start, n and known (a repeat within the block read) of every piece."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = text_bytes(batch.column(1))
             marks = np.array([text_mark(t) for t in texts], dtype=np.int32)
             ranks = _id_ranks(batch.column(0))
@@ -184,7 +184,7 @@ def _cut_pieces(length: int, rivals: int):
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts, marks = text_bytes(batch.column(2)), batch.column(1)
             rows: dict[str, list] = {c: [] for c in ("anchor", "alone", "row", "start", "n", "piece", "cut")}
 
@@ -308,7 +308,7 @@ def _strip(length: int):
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts, spans, kept = text_bytes(batch.column(2)), [], []
             for i, text in enumerate(texts):
                 a = b = np.zeros(0, dtype=np.int64)

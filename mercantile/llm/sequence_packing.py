@@ -56,7 +56,7 @@ def _tokenise(docs: DataFrame, ranks: bytes, end_id: int) -> DataFrame:
             raise ValueError("ids of this tokenizer don't fit two bytes")
         for batch in batches:
             ids, routes = [], []
-            for text in batch.column(1).to_pylist():
+            for text in (t for at in range(0, len(batch), 256) for t in batch.column(1).slice(at, 256).to_pylist()):
                 own = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype(np.uint64)
                 phrases = own if len(own) < 4 else own[:-3] + (own[1:-2] << np.uint64(16)) + (own[2:-1] << np.uint64(32))
                 ids.append(own.astype("<u2").tobytes())

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercantile.llm.components import connected_components
-from mercantile.llm.words import blocks, find_words, mix, n_gram_hashes, text_bytes
+from mercantile.llm.words import blocks, few_rows, find_words, mix, n_gram_hashes, text_bytes
 from mercantile.sources.tables import materialize
 
 SHINGLE = 4
@@ -67,7 +67,7 @@ def _read_sets(docs: DataFrame, shingle: int, per_cent: int, whole: bool) -> Dat
     """id, text_hash, n, k1, k2 and tokens (the whole set or its prefix in the order of hashes) of every row."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = shingle_sets(text_bytes(batch.column(2)), shingle)
             sizes = [len(s) for s in sets]
             keys = [_set_keys(s) if len(s) else (0, 0) for s in sets]

@@ -9,23 +9,22 @@ labelled rows, as words that fit by chance would mislead the trees otherwise.
 Isotonic regression turns the trees' output into a probability.
 
 NULL and empty texts have no words; they get the score of a text without any
-signs. If the labels lack one of the two classes, every text gets their mean, or
-0 without labels. Repeated rows each get their score.
+signs. If the labels lack one of the two classes, nothing tells toxic texts from
+others, and every text gets the labels' mean, but 0.5 at most. Repeated rows each get their score.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+
+from mercantile.llm.toxicity_features import with_features, word_beginnings
 
 #: Labelled rows to learn from, picked by a hash of their ids.
 TRAINING_ROWS = 24_000
@@ -33,50 +32,6 @@ TRAINING_ROWS = 24_000
 LEXICON_SIZE = 5000
 MIN_TEXTS = 4
 MIN_RATIO = 8.0
-#: Words between an insult and a pronoun that may refer to its target.
-NEAR = 5
-
-INSULTS = frozenset((
-    "idiot moron stupid dumb trash scum loser pathetic disgusting worthless clown bastard bitch asshole retard "
-    "idiota imbécil estúpido basura mierda imbécile stupide connard ordure salaud "
-    "dummkopf arschloch blödmann abschaum widerlich wertlos"
-).split())
-SECOND_PERSON = frozenset("you your yours youre yourself u ur tu te toi ton ta tes vous votre du dich dir dein deine ihr euch usted tú ti tus vosotros".split())
-
-_WORD = re.compile(r"[^\W\d_]+")
-_OBFUSCATED = re.compile(r"[^\W\d_]+(?:[0134578@$!*]+[^\W\d_]+)+")
-_DISGUISES = str.maketrans("0134578@$!", "oieastbasi", "*")
-_CAPITAL_WORD = re.compile(r"\b[A-Z]{3,}\b")
-_PUNCTUATION = re.compile(r"[^\w\s]")
-
-NAMES = ("insults", "learned", "strength", "near_you", "capitals", "capital_words", "exclamations", "punctuation", "obfuscated", "length")
-
-
-def beginnings(word: str) -> tuple[str, str]:
-    return word[:4], word[:5]
-
-
-def features(text: str, lexicon: dict[str, float]) -> list[float]:
-    """The values named in ``NAMES``; ``lexicon`` has the log-likelihood ratio of word beginnings."""
-    words = _WORD.findall(text.lower())
-    n, chars = max(1, len(words)), max(1, len(text))
-    insults = [i for i, w in enumerate(words) if w in INSULTS]
-    learned = [i for i, w in enumerate(words) if w[:4] in lexicon or w[:5] in lexicon]
-    strength = sum({b: lexicon.get(b, 0.0) for i in learned for b in beginnings(words[i])}.values())
-    hits = {*insults, *learned}
-    near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
-    hidden = [w.translate(_DISGUISES) for w in _OBFUSCATED.findall(text.lower())]
-    obfuscated = sum(w in INSULTS or w[:4] in lexicon or w[:5] in lexicon for w in hidden)
-    return [
-        len(insults) / n, len(learned) / n, min(strength, 50.0), near / n,
-        sum(map(len, re.findall("[A-Z]+", text))) / chars, len(_CAPITAL_WORD.findall(text)) / n,
-        text.count("!") / chars, len(_PUNCTUATION.findall(text)) / chars, obfuscated / n, math.log1p(len(words)),
-    ]
-
-
-@F.arrow_udf(ArrayType(StringType()))
-def _beginnings(text: pa.Array) -> pa.Array:
-    return pa.array([sorted({b for w in _WORD.findall((t or "").lower()) for b in beginnings(w)}) for t in text.to_pylist()], type=pa.list_(pa.string()))
 
 
 def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE) -> dict[str, float]:
@@ -84,7 +39,7 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE) -> dict[str, fl
     totals = labelled.agg(F.count("toxic").alias("n"), F.sum("toxic").alias("t")).first()
     if not totals["t"] or totals["t"] == totals["n"]:
         return {}
-    counts = labelled.select("toxic", F.explode(_beginnings("text")).alias("b")).groupBy("b").agg(F.sum("toxic").alias("t"), F.count("b").alias("n"))
+    counts = labelled.select("toxic", F.explode(word_beginnings("text")).alias("b")).groupBy("b").agg(F.sum("toxic").alias("t"), F.count("b").alias("n"))
     ratio = (F.col("t") + 0.5) / (totals["t"] + 1) / ((F.col("n") - F.col("t") + 0.5) / (totals["n"] - totals["t"] + 1))
     best = counts.where((F.col("t") >= MIN_TEXTS) & (ratio >= MIN_RATIO)).orderBy(F.desc("t"), "b").limit(size)
     return {row["b"]: math.log(row["ratio"]) for row in best.withColumn("ratio", ratio).collect()}
@@ -98,16 +53,6 @@ class ToxicityModel:
     mean: float
 
 
-def _with_features(docs: DataFrame, lexicon: dict[str, float], text: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-
-    @F.arrow_udf("array<double>")
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array([features(t or "", shared.value) for t in texts.to_pylist()], type=pa.list_(pa.float64()))
-
-    return docs.withColumn("_features", measure(F.col(text)))
-
-
 def _local(spark: SparkSession, rows: list[tuple[list[float], float]]) -> DataFrame:
     return spark.createDataFrame(rows, "_features array<double>, toxic double").select("toxic", array_to_vector("_features").alias("_vector")).coalesce(2)
 
@@ -120,10 +65,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id"
     chosen = labels.where(at < share * 3_000_000).withColumn("fold", F.pmod(at, F.lit(3)))
     told = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "_id")  # at most about ``rows`` ids
     lexicon = learn_lexicon(told.where("fold = 0"))
-    measured = _with_features(told.where("fold > 0"), lexicon, "text").select("fold", "_features", "toxic").collect()
+    measured = with_features(told.where("fold > 0"), lexicon, "text").select("fold", "_features", "toxic").collect()
     folds = {k: [(r["_features"], r["toxic"]) for r in measured if r["fold"] == k] for k in (1, 2)}
     known = [t for fold in folds.values() for _, t in fold]
-    mean = sum(known) / len(known) if known else 0.0
+    mean = min(0.5, sum(known) / len(known)) if known else 0.0
     if any(len({t for _, t in fold}) < 2 for fold in folds.values()):
         return ToxicityModel(lexicon, None, None, mean)
     spark = docs.sparkSession
@@ -138,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
     if model.trees is None or model.calibration is None:
         return docs.withColumn(score, F.lit(model.mean))
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(text).alias("_text"))
-    measured = _with_features(row, model.lexicon, "_text").select("_row", array_to_vector("_features").alias("_vector"))
+    measured = with_features(row, model.lexicon, "_text").select("_row", array_to_vector("_features").alias("_vector"))
     raw = model.trees.transform(measured).select("_row", vector_to_array("probability")[1].alias("_raw"))
     scored = model.calibration.transform(raw)
     value = F.least(F.greatest(F.col("_score"), F.lit(0.0)), F.lit(1.0))
