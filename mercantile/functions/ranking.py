@@ -39,59 +39,67 @@ def rank_column(name: str) -> str:
 
 
 def percent_ranks(
-    df: DataFrame, columns: Sequence[str], *, neutral_nulls: bool = False, method: str = "parallel"
+    df: DataFrame, columns: Sequence[str], *, neutral_nulls: bool = False, method: str = "parallel", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``p_<column>``, the ascending percent rank of each column over all rows.
+    """Add ``p_<column>``, the ascending percent rank of each column over all rows, or over those with the same ``by``.
 
-    ``method`` is ``"parallel"`` (the default) or ``"window"`` (built-in window, one task).
+    ``method`` is ``"parallel"`` (the default) or ``"window"`` (built-in window, one task for all rows or for each
+    group). The columns in ``by`` must not be NULL.
     """
     if method == "window":
-        return _window_ranks(df, list(columns), neutral_nulls)
+        return _window_ranks(df, list(columns), neutral_nulls, list(by))
     if method == "parallel":
-        return _parallel_ranks(materialize(df), list(columns), neutral_nulls)
+        return _parallel_ranks(materialize(df), list(columns), neutral_nulls, list(by))
     raise ValueError(f"unknown method {method!r}")
 
 
-def _window_ranks(df: DataFrame, columns: list[str], neutral_nulls: bool) -> DataFrame:
+def _window_ranks(df: DataFrame, columns: list[str], neutral_nulls: bool, by: list[str]) -> DataFrame:
     ranks = {}
     for c in columns:
         if neutral_nulls:
-            w = Window.partitionBy(F.col(c).isNull()).orderBy(F.col(c).asc())
+            w = Window.partitionBy(*by, F.col(c).isNull()).orderBy(F.col(c).asc())
             ranks[rank_column(c)] = F.when(F.col(c).isNull(), F.lit(0.5)).otherwise(F.percent_rank().over(w))
         else:
-            w = Window.orderBy(F.col(c).asc_nulls_first())
+            w = Window.partitionBy(*by).orderBy(F.col(c).asc_nulls_first())
             ranks[rank_column(c)] = F.percent_rank().over(w)
     return df.withColumns(ranks)
 
 
-def value_histogram(base: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows per column number ``k`` and non-NULL value ``v``, and the range ``part`` that holds the value."""
+def value_histogram(base: DataFrame, columns: list[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows per group, column number ``k`` and non-NULL value ``v``, and the range ``part`` that holds the value."""
     entries = F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])
-    long = base.select(F.explode(entries).alias("e")).select("e.k", "e.v").where(F.col("v").isNotNull())
-    counts = materialize(long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")))
-    return materialize(counts.repartitionByRange("k", "v").withColumn("part", F.spark_partition_id()))
+    long = base.select(*by, F.explode(entries).alias("e")).select(*by, "e.k", "e.v").where(F.col("v").isNotNull())
+    counts = materialize(long.groupBy(*by, "k", "v").agg(F.count(F.lit(1)).alias("c")))
+    return materialize(counts.repartitionByRange(*by, "k", "v").withColumn("part", F.spark_partition_id()))
 
 
-def _parallel_ranks(base: DataFrame, columns: list[str], neutral_nulls: bool) -> DataFrame:
-    hist = value_histogram(base, columns)
-    totals = base.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+def _parallel_ranks(base: DataFrame, columns: list[str], neutral_nulls: bool, by: list[str]) -> DataFrame:
+    hist = value_histogram(base, columns, by)
     before = lambda w: F.coalesce(F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = hist.groupBy("k", "part").agg(F.sum("c").alias("c"))
-    parts = parts.select("k", "part", before(Window.partitionBy("k").orderBy("part")).alias("_before"))
-    ranked = hist.join(parts, ["k", "part"]).select(
-        "k", "v", (F.col("_before") + before(Window.partitionBy("k", "part").orderBy("v"))).alias("smaller")
+    parts = hist.groupBy(*by, "k", "part").agg(F.sum("c").alias("c"))
+    parts = parts.select(*by, "k", "part", before(Window.partitionBy(*by, "k").orderBy("part")).alias("_before"))
+    ranked = hist.join(parts, [*by, "k", "part"]).select(
+        *by, "k", "v", (F.col("_before") + before(Window.partitionBy(*by, "k", "part").orderBy("v"))).alias("smaller")
     )
+    counts = [F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]]
+    if by:
+        ranked = ranked.join(base.groupBy(*by).agg(*counts), by)
+    else:
+        totals = base.agg(*counts).first()
+        ranked = ranked.withColumns({name: F.lit(n) for name, n in totals.asDict().items()})
     ranked = materialize(ranked)
     out, spread = base, F.xxhash64(*base.columns)
     for i, c in enumerate(columns):
-        nulls = 0 if neutral_nulls else totals["rows"] - totals[f"n{i}"]
-        others = max(1, totals[f"n{i}"] + nulls - 1)
+        nulls = F.lit(0) if neutral_nulls else F.col("rows") - F.col(f"n{i}")
+        others = F.greatest(F.lit(1), F.col(f"n{i}") + nulls - 1)
         side = ranked.where(F.col("k") == i).select(
+            *[F.col(g).alias(f"_by_{g}") for g in by],
             F.col("v").alias("_v"), F.lit(0).cast("bigint").alias("_s"), ((F.col("smaller") + nulls) / others).alias(rank_column(c))
         )
         own = F.when(F.col(c).isNull(), spread).otherwise(F.lit(0))
         value = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
         out = out.withColumns({"_own": own, "_value": value})
-        out = out.join(side, (out["_value"] == side["_v"]) & (out["_own"] == side["_s"]), "left").drop("_own", "_value", "_v", "_s")
+        same = [(out["_value"] == side["_v"]) & (out["_own"] == side["_s"]), *[out[g] == side[f"_by_{g}"] for g in by]]
+        out = out.join(side, same, "left").drop("_own", "_value", "_v", "_s", *[f"_by_{g}" for g in by])
         out = out.withColumn(rank_column(c), F.coalesce(rank_column(c), F.lit(0.5 if neutral_nulls else 0.0)))
     return out

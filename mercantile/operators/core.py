@@ -18,9 +18,10 @@ def _ntz(c: str) -> F.Column:
     return F.col(c).cast("timestamp_ntz")
 
 
-def core_orders(raw_orders: DataFrame) -> DataFrame:
-    """Orders with their five times renamed; values are copied unchanged."""
+def core_orders(raw_orders: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Orders with their five times renamed; values are copied unchanged, as are the columns in ``also``."""
     return raw_orders.select(
+        *also,
         "order_id",
         "customer_id",
         "order_status",

@@ -321,3 +321,14 @@ def order_payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame
     layers = _layers(spark, raw_dir)
     return quality.order_payment_reconciliation(layers.core_order_items, layers.payments_by_order)
 
+
+
+# Recommendations.
+def also_bought_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For each product, the ten products that most of its buyers also bought."""
+    return _layers(spark, raw_dir).also_bought_products
+
+
+def customer_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Up to ten new products for each customer, suggested by what they have."""
+    return _layers(spark, raw_dir).customer_recommendations

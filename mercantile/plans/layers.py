@@ -11,10 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mercantile.operators import core, customers, marts, products, sellers
+from mercantile.operators import core, customers, marts, products, recommendations, sellers
 from mercantile.sources.raw import RawTables
-from mercantile.sources.tables import replace_view
+from mercantile.sources.tables import materialize, replace_view
 
 CORE_TABLES = (
     "core_orders", "core_order_items", "core_payments", "core_reviews",
@@ -165,14 +166,35 @@ class Layers:
     def seller_shipping(self) -> DataFrame:
         return sellers.seller_shipping(self.sales_with_distance)
 
-    @cached_property
-    def seller_order_kpis(self) -> DataFrame:
-        return sellers.seller_order_kpis(self.core_order_items, self.orders_enriched, self.reviews_latest)
-
     def seller_metrics(self, min_orders: int = 20) -> DataFrame:
-        return sellers.seller_metrics(
-            self.seller_order_kpis, self.seller_price_fairness, self.seller_shipping, min_orders,
+        units = sellers.seller_unit_kpis(
+            self.core_order_items, self.orders_enriched, self.reviews_latest, self.customer_locations, self.seller_locations,
         )
+        return sellers.seller_metrics(units, sellers.seller_price_index(self.core_order_items), min_orders)
+
+    def seller_score_history(self, spec: sellers.SellerScoreSpec = sellers.SellerScoreSpec()) -> DataFrame:
+        """Scores within each purchase month of the sellers that have enough orders over all months."""
+        month = ("purchase_year", "purchase_month")
+        units = materialize(sellers.seller_unit_kpis(
+            self.core_order_items, self.orders_enriched, self.reviews_latest, self.customer_locations, self.seller_locations, by=month,
+        ))
+        items = self.core_order_items.select("order_id", "product_id", "seller_id", "price").join(self.orders_enriched.select("order_id", *month), "order_id")
+        metrics = sellers.seller_metrics(units, sellers.seller_price_index(items, by=month), min_orders=1, by=month).where("purchase_year is not null")
+        listed = units.groupBy("seller_id").agg(F.sum("orders_served").alias("n")).where(F.col("n") >= spec.min_orders).select("seller_id")
+        return sellers.seller_scores(metrics.join(listed, "seller_id", "left_semi"), spec, ordered=False, by=month)
+
+    # Recommendations.
+    @cached_property
+    def bought_products(self) -> DataFrame:
+        return materialize(recommendations.bought_products(self.core_orders, self.core_order_items, self.core_customers))
+
+    @cached_property
+    def also_bought_products(self) -> DataFrame:
+        return recommendations.also_bought_products(self.bought_products)
+
+    @cached_property
+    def customer_recommendations(self) -> DataFrame:
+        return recommendations.customer_recommendations(self.bought_products, self.also_bought_products, self.product_scores(ordered=False))
 
     # Product KPIs.
     @cached_property

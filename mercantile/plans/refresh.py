@@ -101,3 +101,8 @@ def write_time_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     rows = quality.unparseable_time_quarantine(raw.order_items, raw.reviews)
     return replace_table(rows, default_target(spark, "unparseable_time_quarantine"))
+
+
+def write_seller_score_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the seller scores of each purchase month, replacing earlier contents."""
+    return replace_table(Layers(spark, raw_dir).seller_score_history(), default_target(spark, "seller_score_history"))

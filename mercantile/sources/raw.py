@@ -68,6 +68,16 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Feeds that follow the raw tables.
+FEED_SCHEMAS: dict[str, StructType] = {
+    "raw_order_changes": _schema(
+        ("order_id", S), ("change_no", L), ("change_type", S), ("changed_at", T), *[(f.name, f.dataType) for f in RAW_SCHEMAS["raw_orders"].fields[1:]],
+    ),
+    "raw_payment_events": _schema(
+        ("event_id", S), ("order_id", S), ("payment_sequential", L), ("event_type", S), ("event_time", T), ("amount", D),
+    ),
+}
+
 
 def raw_path(raw_dir: str, table: str) -> str:
     return f"{raw_dir.rstrip('/')}/{table}.parquet"

@@ -28,7 +28,7 @@ from mercantile.sources.tables import replace_table
 from pyspark import cloudpickle
 
 from mercantile.streaming import order_state, order_steps
-from mercantile.streaming.sources import latest_per_key, read_batches, run_available, stream_raw, write_batch
+from mercantile.streaming.sources import latest_per_key, read_batches, run_available, stream_raw, tagged_stream, write_batch
 
 STREAMED_TABLES = ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews")
 
@@ -271,17 +271,7 @@ def seller_scores_into(spark: SparkSession, raw_dir: str, target_dir: str, max_f
     target = target_dir.rstrip("/")
     stores = {t: f"{target}/store/{t}" for t in STREAMED_TABLES}
     scores_path = f"{target}/seller_scores"
-    columns: dict[str, str] = {}
-    for t in STREAMED_TABLES:
-        for field in RAW_SCHEMAS[t]:
-            columns.setdefault(field.name, field.dataType.simpleString())
-    tagged = None
-    for t in STREAMED_TABLES:
-        s = stream_raw(spark, raw_dir, t, max_files)
-        s = s.select(F.lit(t).alias("_table"), *[
-            (F.col(c) if c in s.columns else F.lit(None).cast(dtype)).alias(c) for c, dtype in columns.items()
-        ])
-        tagged = s if tagged is None else tagged.unionByName(s)
+    tagged = tagged_stream(spark, raw_dir, STREAMED_TABLES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         for t in STREAMED_TABLES:
