@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from mercantile.llm.words import NOT_ALPHANUMERIC, blocks, find_words, text_bytes
 
@@ -168,23 +167,55 @@ def automata(benchmark: DataFrame, item_id: str, text: str, window: int, words_p
     yield PassageAutomaton(items, window)
 
 
+def _findings(shared: list[Broadcast], texts: list[bytes]) -> list[dict]:
+    """What the automata find in each text, as :meth:`PassageAutomaton.scan` does."""
+    out = []
+    for _, some in blocks(texts):
+        found = shared[0].value.scan(some)
+        for more in shared[1:]:
+            found = [_joined(a, b) for a, b in zip(found, more.value.scan(some), strict=True)]
+        if len(shared) > 1:
+            for one, t in zip(found, some, strict=True):
+                one["n_hit"] = sum(len(find_words([t[s["start"] : s["end"]]], NOT_ALPHANUMERIC).hashes) for s in one["spans"])
+        out += found
+    return out
+
+
 def _scan_with(shared: list[Broadcast]):
     @F.arrow_udf(FOUND)
     def scan(text: pa.Array) -> pa.Array:
-        out = []
-        for some in (some for at in range(0, len(text), 1024) for _, some in blocks(text_bytes(text.slice(at, 1024)))):
-            found = shared[0].value.scan(some)
-            for more in shared[1:]:
-                found = [_joined(a, b) for a, b in zip(found, more.value.scan(some), strict=True)]
-            if len(shared) > 1:
-                for one, t in zip(found, some, strict=True):
-                    one["n_hit"] = sum(len(find_words([t[s["start"] : s["end"]]], NOT_ALPHANUMERIC).hashes) for s in one["spans"])
-            out += found
-        return pa.array(out, type=_FOUND_ARROW)
+        return pa.array([f for at in range(0, len(text), 1024) for f in _findings(shared, text_bytes(text.slice(at, 1024)))], type=_FOUND_ARROW)
 
     return scan
 
 
+def _without_spans(text: bytes, spans: list[dict]) -> bytes:
+    for s in reversed(spans):
+        text = text[: s["start"]] + text[s["end"] :]
+    return text
+
+
+def _clean_with(shared: list[Broadcast]):
+    """Counts and, for texts with a hit, what is left without the passages."""
+    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("rest", pa.string())])
+
+    @F.arrow_udf("struct<n_words:bigint,n_hit:bigint,rest:string>")
+    def clean(text: pa.Array) -> pa.Array:
+        out = []
+        for at in range(0, len(text), 1024):
+            texts = text_bytes(text.slice(at, 1024))
+            for t, f in zip(texts, _findings(shared, texts), strict=True):
+                out.append({"n_words": f["n_words"], "n_hit": f["n_hit"], "rest": _without_spans(t, f["spans"]).decode() if f["n_hit"] else None})
+        return pa.array(out, type=kind)
+
+    return clean.asNondeterministic()  # else Spark scans each text once for the filter and once more for the result
+
+
+def _broadcast_automata(benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text", window: int = WINDOW, words_per_automaton: int = WORDS_PER_AUTOMATON) -> list[Broadcast]:
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(a) for a in automata(benchmark, item_id, item_text, window, words_per_automaton)]
+
+
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id", item_text: str = "text",
     window: int = WINDOW, words_per_automaton: int = WORDS_PER_AUTOMATON,
@@ -193,9 +224,7 @@ def find_passages(
 
     A word is hit if it lies in any occurrence of an item's window.
     """
-    context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(a) for a in automata(benchmark, item_id, item_text, window, words_per_automaton)]
-    return _scan_with(shared)(F.col(text))
+    return _scan_with(_broadcast_automata(benchmark, item_id, item_text, window, words_per_automaton))(F.col(text))
 
 
 def contaminated(n_hit: Column, n_words: Column, per_cent: int = 5) -> Column:
@@ -203,23 +232,12 @@ def contaminated(n_hit: Column, n_words: Column, per_cent: int = 5) -> Column:
     return (n_hit > 0) & (n_hit * 100 >= n_words * per_cent)
 
 
-@F.arrow_udf(StringType())
-def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """``text`` without the byte ranges in ``spans``; NULL stays NULL."""
-    out = []
-    for t, cut in zip(text.cast(pa.binary()).to_pylist(), spans.to_pylist(), strict=True):
-        for s in reversed(cut or []):
-            t = t[: s["start"]] + t[s["end"] :]
-        out.append(t)
-    return pa.array(out, type=pa.binary()).cast(pa.string())
-
-
 def decontaminate(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", per_cent: int = 5, **options) -> DataFrame:
     """``docs`` without texts that consist of test items to ``per_cent`` or more, and without shorter passages.
 
     Columns stay as they are; texts without a hit are returned unchanged.
     """
-    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), find_passages(docs, benchmark, text=text, **options).alias("_found"))
+    clean = _clean_with(_broadcast_automata(benchmark, **options))
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), clean(F.col(text)).alias("_found"))
     kept = found.where(~contaminated(F.col("_found.n_hit"), F.col("_found.n_words"), per_cent))
-    cut = F.when(F.col("_found.n_hit") > 0, without_spans(F.col("_row")[text], F.col("_found.spans"))).otherwise(F.col("_row")[text])
-    return kept.select(*[(cut if c == text else F.col("_row")[c]).alias(c) for c in docs.columns])
+    return kept.select(*[(F.coalesce("_found.rest", F.col("_row")[c]) if c == text else F.col("_row")[c]).alias(c) for c in docs.columns])

@@ -88,11 +88,12 @@ class Bm25:
     """Inverted index of one shard."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs), strict=True)
+        found = (np.unique(d, return_counts=True) for d in docs)
+        terms, counts = zip(*((t, n.astype(np.float32)) for t, n in found), strict=True)
         lengths = np.array([len(d) for d in docs], dtype=np.float32)
         sizes = np.array([len(t) for t in terms])
         term, owner = np.concatenate(terms), np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
-        tf = np.concatenate(counts).astype(np.float32)
+        tf = np.concatenate(counts)
         weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[owner] / mean_length))
         order = np.argsort(term, kind="stable")
         self.owner, self.weight = owner[order], weight[order]
