@@ -1,10 +1,12 @@
 """Credentials in texts, told apart from copied examples by who else has them.
 
 Three patterns find assignments of secrets, access keys and long hexadecimal
-strings. Further long tokens of letters and digits are only candidates: their
-hashes are counted over the whole corpus by distinct owners and repositories. A
-value that many owners have is a widely copied example; one that stays with few
-looks live, and its candidates are added to what the patterns found. A value of a
+strings. Further long tokens are only candidates, and only if they look random:
+with small and capital letters and digits that change places often, which paths,
+web addresses and UUIDs don't do. The hashes of all of them are counted over the
+whole corpus by distinct owners and repositories. A value that many owners have is
+a widely copied example; one that stays with few looks live. Live candidates are
+added to what the patterns found, and copied examples among the latter are marked. A value of a
 single owner is live however often it is repeated; how many repositories have it
 counts only if several owners share it.
 
@@ -51,18 +53,24 @@ def _matches(text: Column, pattern: str, rank: int, group: int = 0) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(none)
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether a value has all three kinds of characters, in runs of 2.5 or fewer on average."""
+    plain = F.regexp_replace(value, "[^a-zA-Z0-9]+", "")
+    runs = F.length(F.regexp_replace(plain, "[a-z]+|[A-Z]+|[0-9]+", "."))
+    return value.rlike("[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]") & (runs * 5 >= F.length(plain) * 2)
+
+
 def _candidates(text: Column) -> Column:
-    mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
-    return F.filter(_matches(text, CANDIDATE, 3), mixed)
+    return F.filter(_matches(text, CANDIDATE, 3), lambda s: _looks_random(s["value"]))
 
 
 def find_credentials(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", owner: str = "source", repository: str = "doc_id",
     max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
-    """One row per document: doc_id, text_hash, found (by the patterns) and live (added by ownership).
+    """One row per document: doc_id, text_hash, found (by the patterns), live (added by ownership) and copied (examples among found).
 
-    Both are arrays of structs (start, rank, end, value), where rank is the place of the kind in ``KINDS``.
+    These are arrays of structs (start, rank, end, value), where rank is the place of the kind in ``KINDS``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     read = docs.select(
@@ -77,16 +85,18 @@ def find_credentials(
     # Rows hold spans, not texts, and are read three times.
     spans = materialize(spans)
     apart = F.filter("candidates", lambda c: ~F.exists("found", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    candidates = spans.select("row", "owner", "repository", F.explode(apart).alias("span")).withColumn("key", F.sha2("span.value", 256))
-    owners = candidates.groupBy("key").agg(
+    judged = spans.select("row", "owner", "repository", F.explode(F.concat("found", apart)).alias("span")).withColumn("key", F.sha2("span.value", 256))
+    owners = judged.groupBy("key").agg(
         F.count_distinct(F.coalesce(F.col("owner").cast("string"), F.lit(""))).alias("owners"),
         F.count_distinct(F.coalesce(F.col("repository").cast("string"), F.lit(""))).alias("repositories"),
     )
-    live = owners.where((F.col("owners") <= max_owners) & ((F.col("owners") == 1) | (F.col("repositories") <= max_repositories))).select("key")
-    added = candidates.join(live, "key").groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("live"))
-    return spans.join(added, "row", "left").select(
-        "doc_id", "text_hash", "found", F.coalesce("live", F.array().cast(f"array<{_SPAN}>")).alias("live"),
-    )
+    few = (F.col("owners") <= max_owners) & ((F.col("owners") == 1) | (F.col("repositories") <= max_repositories))
+    added = F.col("span.rank") == KINDS.index("live")
+    told = judged.join(owners.select("key", few.alias("few")), "key").where(added == F.col("few"))
+    pick = lambda chosen: F.sort_array(F.collect_list(F.when(chosen, F.col("span"))))
+    told = told.groupBy("row").agg(pick(added).alias("live"), pick(~added).alias("copied"))
+    none = F.array().cast(f"array<{_SPAN}>")
+    return spans.join(told, "row", "left").select("doc_id", "text_hash", "found", *[F.coalesce(c, none).alias(c) for c in ("live", "copied")])
 
 
 def span_list(spans: Column) -> Column:
@@ -99,16 +109,18 @@ def span_list(spans: Column) -> Column:
 def mask_credentials(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", mask: str = "[SECRET]", **options) -> DataFrame:
     """``docs`` with every credential replaced by ``mask``; all other texts and columns stay as they are."""
     found = find_credentials(docs, doc_id=doc_id, text=text, **options)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.sort_array(F.concat("found", "live")).alias("_spans"))
-    found = found.where(F.size("_spans") > 0).dropDuplicates(["_id", "_hash"])
-    both = docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    found = found.select("doc_id", "text_hash", F.sort_array(F.concat("found", "live")).alias("spans"))
+    found = found.where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    body = F.col("document")[text]
+    both = rows.join(found, F.col("document")[doc_id].eqNullSafe(F.col("doc_id")) & (F.xxhash64(body) == F.col("text_hash")), "left")
 
     def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        gap = F.substring(body, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         piece = F.when(span["start"] >= state["at"], F.concat(gap, F.lit(mask))).otherwise("")
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], piece).alias("text"))
 
-    rest = lambda s: F.concat(s["text"], F.substring(F.col(text), s["at"] + 1, F.length(text)))
-    masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, rest)
-    new = F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col(text))
-    return both.select(*[new.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    rest = lambda s: F.concat(s["text"], F.substring(body, s["at"] + 1, F.length(body)))
+    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, rest)
+    new = F.when(F.col("spans").isNotNull(), masked).otherwise(body)
+    return both.select(*[(new if c == text else F.col("document")[c]).alias(c) for c in docs.columns])

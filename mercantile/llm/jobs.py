@@ -79,13 +79,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in each document: counts by pattern, a digest of their places, and all spans with those added by ownership."""
+    """Credentials in each document: counts by pattern, a digest of their places, all spans
+    with those added by ownership, and how many of the patterns' finds are widely copied examples."""
     found = credentials.find_credentials(_table(spark, folder, "documents"))
     count = lambda rank: F.size(F.filter("found", lambda s: s["rank"] == rank)).cast("bigint")
     return found.select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(credentials.span_list(F.col("found")), 256).alias("base_sha256"),
-        credentials.span_list(F.concat("found", "live")).alias("spans"),
+        credentials.span_list(F.concat("found", "live")).alias("spans"), F.size("copied").cast("bigint").alias("n_copied"),
     )
 
 

@@ -145,6 +145,21 @@ def test_credentials_that_one_owner_repeats_are_live(spark):
     assert masked == {i: "[SECRET]" if i < 12 else shared for i in range(24)}
 
 
+def test_ordinary_text_stays_and_copied_examples_are_marked(spark):
+    """Made-up texts; all columns keep their values, whatever they are called."""
+    plain = [
+        "see docs/guide/chapter-2/installation-notes for help", "id 550e8400-e29b-41d4-a716-446655440000 done",
+        "/usr/lib/x86_64-linux-gnu/libssl3-compat", "https://www.example.com/Articles/2023/05/how-to-grow-10-Tomatoes-at-home",
+    ]
+    example, live = "AKIA" + "EXAMPLE7" * 2, "AKIA" + "Q7" * 8
+    texts = [*plain, *[f"key {example}"] * 4, f"key {live}"]
+    docs = spark.createDataFrame([(i, t, f"o{i}", i, i, i) for i, t in enumerate(texts)], "doc_id long, text string, source string, _id int, _hash int, spans int")
+    found = {r["doc_id"]: ([s["value"] for s in r["found"]], [s["value"] for s in r["copied"]], r["live"]) for r in credentials.find_credentials(docs).collect()}
+    assert found == {**{i: ([], [], []) for i in range(4)}, **{i: ([example], [example], []) for i in range(4, 8)}, 8: ([live], [], [])}
+    masked = sorted(map(tuple, credentials.mask_credentials(docs).collect()))
+    assert masked == [(i, t if i < 4 else "key [SECRET]", f"o{i}", i, i, i) for i, t in enumerate(texts)]
+
+
 def test_benchmark_passages_equal_all_windows(spark):
     rnd = random.Random(3)
     say = lambda n: " ".join(rnd.choices("a B c é".split(), k=n))
