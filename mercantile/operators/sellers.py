@@ -86,7 +86,7 @@ def seller_quality(core_order_items: DataFrame, latest_reviews: DataFrame) -> Da
 
 def seller_unit_kpis(
     core_order_items: DataFrame, orders_enriched: DataFrame, latest_reviews: DataFrame, customer_locs: DataFrame, seller_locs: DataFrame,
-    by: tuple[str, ...] = (),
+    core_products: DataFrame, by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Reliability, quality and shipping KPIs of every seller from one pass over its items.
 
@@ -96,10 +96,14 @@ def seller_unit_kpis(
     shipping those with a distance; the results equal those of :func:`seller_reliability`, :func:`seller_quality` and
     :func:`seller_shipping`. Sellers with no known order get ``orders_served = 0``.
 
+    The sales mart has a row for each English name of an item's category, and shipping counts those rows.
+
     ``by`` names columns of the orders, such as the purchase month; then there is a row per seller and group, and
     items of unknown orders are in none.
     """
-    items = core_order_items.select("order_id", "seller_id", "freight_value")
+    names = core_products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_names"))
+    items = core_order_items.select("order_id", "seller_id", "product_id", "freight_value").join(names, "product_id", "left")
+    items = items.withColumn("_rows", F.coalesce("_names", F.lit(1)))
     homes = customer_locs.select(F.col("customer_id").alias("_c_id"), F.col("lat").alias("_c_lat"), F.col("lng").alias("_c_lng"))
     orders = orders_enriched.select("order_id", "customer_id", "delivery_delay_days", F.lit(True).alias("_known"), *by)
     orders = orders.join(homes, orders["customer_id"] == homes["_c_id"], "left")
@@ -108,7 +112,7 @@ def seller_unit_kpis(
         items.join(orders, "order_id", "inner" if by else "left")
         .join(latest_reviews.select("order_id", "review_score"), "order_id", "left")
         .groupBy("seller_id", "order_id", *by)
-        .agg(F.count(F.lit(1)).alias("items"), F.sum("freight_value").alias("freight"), *[F.any_value(c).alias(c) for c in first])
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("_rows").alias("shipped"), F.sum(F.col("freight_value") * F.col("_rows")).alias("freight"), *[F.any_value(c).alias(c) for c in first])
     )
     places = seller_locs.select(F.col("seller_id").alias("_s_id"), F.col("lat").alias("_s_lat"), F.col("lng").alias("_s_lng"))
     per_order = per_order.join(places, per_order["seller_id"] == places["_s_id"], "left")
@@ -119,9 +123,9 @@ def seller_unit_kpis(
     def total(value: F.Column, where: F.Column) -> F.Column:
         return F.sum(F.when(where, value)).cast("double")
 
-    def item_mean(where: F.Column) -> F.Column:
+    def mean_review(weight: str, where: F.Column) -> F.Column:
         reviewed = where & review.isNotNull()
-        return F.try_divide(total(review * F.col("items"), reviewed), total(F.col("items"), reviewed))
+        return F.try_divide(total(review * F.col(weight), reviewed), total(F.col(weight), reviewed))
 
     return per_order.groupBy("seller_id", *by).agg(
         F.count_if(known).alias("orders_served"),
@@ -129,11 +133,11 @@ def seller_unit_kpis(
         F.try_divide(total(delay, known), F.count(F.when(known, delay)).cast("double")).alias("avg_delay_days"),
         F.try_divide(total(review, known), F.count(F.when(known, review)).cast("double")).alias("seller_overall_review"),
         F.sum("items").alias("units_sold"),
-        item_mean(F.lit(True)).alias("prod_avg_review"),
+        mean_review("items", F.lit(True)).alias("prod_avg_review"),
         (F.coalesce(total(F.col("items"), review <= 2), F.lit(0.0)) / F.sum("items").cast("double")).alias("bad_review_rate"),
-        F.sum(F.when(km.isNotNull(), F.col("items"))).alias("shipments"),
-        round_half_away(F.try_divide(total(F.col("freight").cast("double") / km, km > 0), total(F.col("items"), km > 0)), 9).alias("avg_freight_per_km"),
-        item_mean(km.isNotNull()).alias("ship_avg_review"),
+        F.sum(F.when(km.isNotNull(), F.col("shipped"))).alias("shipments"),
+        round_half_away(F.try_divide(total(F.col("freight").cast("double") / km, km > 0), total(F.col("shipped"), km > 0)), 9).alias("avg_freight_per_km"),
+        mean_review("shipped", known & km.isNotNull()).alias("ship_avg_review"),
     )
 
 

@@ -169,6 +169,7 @@ class Layers:
     def seller_metrics(self, min_orders: int = 20) -> DataFrame:
         units = sellers.seller_unit_kpis(
             self.core_order_items, self.orders_enriched, self.reviews_latest, self.customer_locations, self.seller_locations,
+            self.core_products,
         )
         return sellers.seller_metrics(units, sellers.seller_price_index(self.core_order_items), min_orders)
 
@@ -176,7 +177,8 @@ class Layers:
         """Scores within each purchase month of the sellers that have enough orders over all months."""
         month = ("purchase_year", "purchase_month")
         units = materialize(sellers.seller_unit_kpis(
-            self.core_order_items, self.orders_enriched, self.reviews_latest, self.customer_locations, self.seller_locations, by=month,
+            self.core_order_items, self.orders_enriched, self.reviews_latest, self.customer_locations, self.seller_locations,
+            self.core_products, by=month,
         ))
         items = self.core_order_items.select("order_id", "product_id", "seller_id", "price").join(self.orders_enriched.select("order_id", *month), "order_id")
         metrics = sellers.seller_metrics(units, sellers.seller_price_index(items, by=month), min_orders=1, by=month).where("purchase_year is not null")
