@@ -35,6 +35,19 @@ def monthly_sales_summary(sales: DataFrame) -> DataFrame:
     ).select("purchase_year", "purchase_month", "orders", "items", "customers", "revenue", "freight")
 
 
+def order_revenue(core_order_items: DataFrame, orders_enriched: DataFrame) -> DataFrame:
+    """Per known order with items: purchase date, items and exact item revenue."""
+    rows = core_order_items.select("order_id", "price").join(orders_enriched.select("order_id", "purchase_date"), "order_id")
+    return rows.groupBy("order_id", "purchase_date").agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+
+
+def daily_revenue(order_revenue_df: DataFrame) -> DataFrame:
+    """Items, orders and exact item revenue of each purchase date."""
+    return order_revenue_df.groupBy("purchase_date").agg(
+        F.sum("items").alias("items"), F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
 def category_sales_summary(sales: DataFrame) -> DataFrame:
     """Per category (NULL is one group): items, distinct orders, revenue, mean review, late share."""
     per_order = sales.groupBy("category_en", "order_id").agg(

@@ -9,40 +9,15 @@ micro-batch that is repeated after a failure ends with the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercantile.operators import core, feeds, marts, sellers
 from mercantile.sources.raw import FEED_SCHEMAS, RAW_SCHEMAS, read_raw
-from mercantile.sources.tables import materialize
 from mercantile.streaming.jobs import _checkpoint, _target
+from mercantile.streaming.parts import BUCKETS, among, bucket_of, part_values, replace_parts
 from mercantile.streaming.sources import is_dir, read_batches, run_available, stream_raw, tagged_stream, write_batch
 
-#: Parts into which orders and sellers are dealt. Large shops need more, so that a batch touches few of them.
-BUCKETS = 16
-
-
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _values(df: DataFrame, column: str) -> list:
-    """Distinct values of a column that has few: months or buckets."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def _among(column: str, values: list) -> Column:
-    there = F.col(column).isin([v for v in values if v is not None])
-    return there | F.col(column).isNull() if None in values else there
-
-
-def replace_parts(df: DataFrame, path: str, column: str, parts: list) -> None:
-    """Replace the ``parts`` of the table at ``path``, named by values of ``column``; those without rows become empty."""
-    df = materialize(df)
-    df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    for part in set(parts) - set(_values(df, column)):
-        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={part}")
-
 
 def daily_cash_flow_into(spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None) -> DataFrame:
     """Money captured and returned per day and payment type, while payments and their events arrive in any order."""
@@ -58,10 +33,10 @@ def daily_cash_flow_into(spark: SparkSession, raw_dir: str, target_dir: str, max
         write_batch(feeds.payment_events(arrived["raw_payment_events"]).withColumn("month", month), event_log, batch_id, partition_by="month")
         events, payments = read_batches(spark, event_log, event_kind), read_batches(spark, payment_log, payment_kind)
         new_payments = payments.where(F.col("batch_id") == batch_id)
-        months = _values(events.where(F.col("batch_id") == batch_id), "month")
-        months += _values(events.join(new_payments, ["order_id", "payment_seq"], "left_semi"), "month")  # waited for their payment
+        months = part_values(events.where(F.col("batch_id") == batch_id), "month")
+        months += part_values(events.join(new_payments, ["order_id", "payment_seq"], "left_semi"), "month")  # waited for their payment
         if months:
-            found = feeds.daily_cash_flow(events.where(_among("month", months)), payments)
+            found = feeds.daily_cash_flow(events.where(among("month", months)), payments)
             replace_parts(found.withColumn("month", month), totals, "month", months)
 
     arriving = tagged_stream(spark, raw_dir, ("raw_payments", "raw_payment_events"), max_files)
@@ -81,28 +56,28 @@ def order_changes_into(spark: SparkSession, raw_dir: str, target_dir: str, max_f
     before, log, orders_path, sellers_path, aside_path = (f"{target}/{t}" for t in ("orders_before", "changes", "orders", "seller_reliability", "changes_set_aside"))
     change_kind = feeds.order_changes(spark.createDataFrame([], FEED_SCHEMAS["raw_order_changes"])).withColumn("bucket", F.lit(0)).schema
     order_kind = core.core_orders(spark.createDataFrame([], RAW_SCHEMAS["raw_orders"])).withColumn("bucket", F.lit(0)).schema
-    items = core.core_order_items(read_raw(spark, raw_dir, "raw_order_items")).select("order_id", "seller_id").withColumn("bucket", _bucket("seller_id", buckets))
+    items = core.core_order_items(read_raw(spark, raw_dir, "raw_order_items")).select("order_id", "seller_id").withColumn("bucket", bucket_of("seller_id", buckets))
     reviews = marts.reviews_latest(core.core_reviews(read_raw(spark, raw_dir, "raw_reviews")))
 
     def write_sellers(parts: list) -> None:
         orders = marts.orders_enriched(spark.read.schema(order_kind).parquet(orders_path).drop("bucket"))
-        found = sellers.seller_reliability(sellers.seller_orders(items.where(_among("bucket", parts)), orders, reviews))
-        replace_parts(found.withColumn("bucket", _bucket("seller_id", buckets)), sellers_path, "bucket", parts)
+        found = sellers.seller_reliability(sellers.seller_orders(items.where(among("bucket", parts)), orders, reviews))
+        replace_parts(found.withColumn("bucket", bucket_of("seller_id", buckets)), sellers_path, "bucket", parts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(feeds.order_changes(batch).withColumn("bucket", _bucket("order_id", buckets)), log, batch_id, partition_by="bucket")
+        write_batch(feeds.order_changes(batch).withColumn("bucket", bucket_of("order_id", buckets)), log, batch_id, partition_by="bucket")
         changes = read_batches(spark, log, change_kind)
         new = changes.where(F.col("batch_id") == batch_id)
-        parts = _values(new, "bucket")
-        known = spark.read.schema(order_kind).parquet(before).where(_among("bucket", parts)).drop("bucket")
-        changes = changes.where(_among("bucket", parts)).drop("bucket", "batch_id")
-        replace_parts(feeds.current_orders(known, changes).withColumn("bucket", _bucket("order_id", buckets)), orders_path, "bucket", parts)
-        replace_parts(feeds.changes_set_aside(known, changes).withColumn("bucket", _bucket("order_id", buckets)), aside_path, "bucket", parts)
-        write_sellers(_values(items.join(new.select("order_id"), "order_id", "left_semi"), "bucket"))
+        parts = part_values(new, "bucket")
+        known = spark.read.schema(order_kind).parquet(before).where(among("bucket", parts)).drop("bucket")
+        changes = changes.where(among("bucket", parts)).drop("bucket", "batch_id")
+        replace_parts(feeds.current_orders(known, changes).withColumn("bucket", bucket_of("order_id", buckets)), orders_path, "bucket", parts)
+        replace_parts(feeds.changes_set_aside(known, changes).withColumn("bucket", bucket_of("order_id", buckets)), aside_path, "bucket", parts)
+        write_sellers(part_values(items.join(new.select("order_id"), "order_id", "left_semi"), "bucket"))
 
     if not is_dir(spark, f"{target}/started"):  # written last, so a start that was cut short is made again
         every = list(range(buckets))
-        known = core.core_orders(read_raw(spark, raw_dir, "raw_orders")).withColumn("bucket", _bucket("order_id", buckets))
+        known = core.core_orders(read_raw(spark, raw_dir, "raw_orders")).withColumn("bucket", bucket_of("order_id", buckets))
         for path in (before, orders_path):
             replace_parts(known, path, "bucket", every)
         write_sellers(every)

@@ -14,28 +14,22 @@ folder under the warehouse, so a rerun resumes rather than starting over.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from mercantile.operators import core, marts
+from mercantile.operators import core, marts, reports, sellers
 from mercantile.operators.quality import unparseable_time_quarantine
 from mercantile.plans.layers import Layers
 from mercantile.plans.refresh import default_target
 from mercantile.sources.raw import RAW_SCHEMAS, read_raw
 from mercantile.sources.tables import replace_table
-from pyspark import cloudpickle
-
-from mercantile.streaming import order_state, order_steps
+from mercantile.streaming.parts import BUCKETS, Arrived, among, bucket_of, follow_orders, part_values, read_parts, replace_parts
 from mercantile.streaming.sources import latest_per_key, read_batches, run_available, stream_raw, tagged_stream, write_batch
 
 STREAMED_TABLES = ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews")
 
-# The per-order steps travel to the Python workers with the job, so the
-# package need not be installed on every executor.
-cloudpickle.register_pickle_by_value(order_steps)
-
 
 def _target(spark: SparkSession, job: str, raw_dir: str) -> str:
     tag = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -46,8 +40,8 @@ def _checkpoint(target_dir: str, name: str) -> str:
     return f"{target_dir.rstrip('/')}/_checkpoints/{name}"
 
 
-def _money_from_cents(c: str, dtype: str) -> F.Column:
-    return (F.col(c).cast("decimal(38,0)") / F.lit(100)).cast(dtype)
+def _empty(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], RAW_SCHEMAS[table])
 
 
 # --- appends -------------------------------------------------------------------------------
@@ -70,8 +64,10 @@ def item_ingest_into(spark: SparkSession, raw_dir: str, target_dir: str, max_fil
     empty_reviews = spark.createDataFrame([], RAW_SCHEMAS["raw_reviews"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read once for both tables
         write_batch(core.core_order_items(batch), items_path, batch_id)
         write_batch(unparseable_time_quarantine(batch, empty_reviews), quarantine_path, batch_id)
+        batch.unpersist()
 
     run_available(
         stream_raw(spark, raw_dir, "raw_order_items", max_files).writeStream.foreachBatch(write)
@@ -109,155 +105,110 @@ def hourly_orders_into(spark: SparkSession, raw_dir: str, target_dir: str, max_f
     )
 
 
-def latest_review_upsert_into(spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None) -> DataFrame:
-    """Keep the winning review of each order in a table keyed by order_id.
+# --- current tables --------------------------------------------------------------------------
 
-    A streaming ``max`` over the review's ranking key holds one row per
-    order in the state store; each batch writes the orders whose winner
-    changed to a changelog, and readers keep each order's latest row.
-    """
-    log = f"{target_dir.rstrip('/')}/reviews_changelog"
-    reviews = core.core_reviews(stream_raw(spark, raw_dir, "raw_reviews", max_files))
-    winners = marts.reviews_latest(reviews)
-    run_available(
-        winners.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, log, batch_id))
-        .option("checkpointLocation", _checkpoint(target_dir, "reviews_latest"))
-    )
-    rows = read_batches(spark, log, "order_id string, review_score bigint")
-    return latest_per_key(rows, ["order_id"]).select("order_id", "review_score")
-
-
-def _events(spark: SparkSession, raw_dir: str, kinds: tuple[str, ...], max_files: int | None) -> DataFrame:
-    builders = {
-        "raw_orders": order_state.order_events,
-        "raw_order_items": order_state.item_events,
-        "raw_payments": order_state.payment_events,
-        "raw_reviews": order_state.review_events,
-    }
-    streams = [builders[t](stream_raw(spark, raw_dir, t, max_files)) for t in kinds]
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def daily_revenue_into(spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None) -> DataFrame:
-    """Item revenue, units and orders per purchase day while orders and items stream in.
-
-    Items may arrive before their order. Per-order state emits the change in
-    each order's contribution; every batch adds its per-day deltas to a
-    delta log, and readers sum them.
-    """
-    log = f"{target_dir.rstrip('/')}/daily_deltas"
-    events = _events(spark, raw_dir, ("raw_orders", "raw_order_items"), max_files)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        order_steps.revenue_step, order_steps.REVENUE_OUTPUT, order_steps.REVENUE_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def latest_review_upsert_into(
+    spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None, buckets: int = BUCKETS,
+) -> DataFrame:
+    """Keep the latest review of each order in the table ``reviews_latest``, one row per order."""
+    target = target_dir.rstrip("/")
+    path, bucket = f"{target}/reviews_latest", bucket_of("order_id", buckets)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("purchase_date").agg(
-            F.sum("d_items").alias("d_items"), F.sum("d_orders").alias("d_orders"),
-            F.sum("d_revenue_cents").alias("d_revenue_cents")), log, batch_id)
+    def latest(raw_reviews: DataFrame) -> DataFrame:
+        return marts.reviews_latest(core.core_reviews(raw_reviews)).withColumn("bucket", bucket)
 
-    run_available(
-        deltas.writeStream.outputMode("append").foreachBatch(write)
-        .option("checkpointLocation", _checkpoint(target_dir, "daily_revenue"))
-    )
-    rows = read_batches(spark, log, "purchase_date string, d_items bigint, d_orders bigint, d_revenue_cents bigint")
-    totals = rows.groupBy("purchase_date").agg(
-        F.sum("d_items").alias("items"), F.sum("d_orders").alias("orders"), F.sum("d_revenue_cents").alias("cents")
-    )
-    return totals.where(F.col("items") > 0).select(
-        F.to_date("purchase_date").alias("purchase_date"),
-        F.col("items").cast("bigint"),
-        F.col("orders").cast("bigint"),
-        _money_from_cents("cents", "decimal(28,2)").alias("revenue"),
+    follow_orders(
+        spark, raw_dir, ("raw_reviews",), f"{target}/arrived", _checkpoint(target, "latest_reviews"),
+        lambda arrived: replace_parts(latest(arrived.table("raw_reviews")), path, "bucket", arrived.buckets), max_files, buckets,
     )
+    return read_parts(spark, path, latest(_empty(spark, "raw_reviews")).schema).drop("bucket")
 
 
-def seller_reliability_into(spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None) -> DataFrame:
-    """Seller reliability KPIs maintained as orders, items and reviews arrive.
+def daily_revenue_into(
+    spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None, buckets: int = BUCKETS,
+) -> DataFrame:
+    """Keep item revenue, units and orders per purchase day in the table ``daily_revenue``, while orders and items arrive.
 
-    An order's later arrival, delivery or review changes the contribution
-    of each of its sellers; the per-order state emits those changes and
-    each batch adds its per-seller deltas to a delta log.
+    A table of what each order brought in lies between the rows and the days, so a late row costs the orders of its
+    bucket and the days of its month.
     """
-    log = f"{target_dir.rstrip('/')}/reliability_deltas"
-    events = _events(spark, raw_dir, ("raw_orders", "raw_order_items", "raw_reviews"), max_files)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        order_steps.reliability_step, order_steps.RELIABILITY_OUTPUT, order_steps.RELIABILITY_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    measures = ["d_orders", "d_late", "d_delay_sum", "d_delay_n", "d_review_sum", "d_review_n"]
+    target = target_dir.rstrip("/")
+    orders_path, days_path = f"{target}/order_revenue", f"{target}/daily_revenue"
+    month = F.date_format("purchase_date", "yyyy-MM")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("seller_id").agg(*[F.sum(m).alias(m) for m in measures]), log, batch_id)
+    def per_order(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
+        orders = marts.orders_enriched(core.core_orders(raw_orders))
+        return reports.order_revenue(core.core_order_items(raw_items), orders).withColumn("bucket", bucket_of("order_id", buckets))
 
-    run_available(
-        deltas.writeStream.outputMode("append").foreachBatch(write)
-        .option("checkpointLocation", _checkpoint(target_dir, "seller_reliability"))
-    )
-    rows = read_batches(spark, log, order_steps.RELIABILITY_OUTPUT)
-    t = rows.groupBy("seller_id").agg(*[F.sum(m).alias(m) for m in measures])
-    return t.where(F.col("d_orders") > 0).select(
-        "seller_id",
-        F.col("d_orders").cast("bigint").alias("orders_served"),
-        (F.col("d_late").cast("double") / F.col("d_orders").cast("double")).alias("late_rate"),
-        F.try_divide(F.col("d_delay_sum").cast("double"), F.col("d_delay_n").cast("double")).alias("avg_delay_days"),
-        F.try_divide(F.col("d_review_sum").cast("double"), F.col("d_review_n").cast("double")).alias(
-            "seller_overall_review"),
-    )
+    order_kind = per_order(_empty(spark, "raw_orders"), _empty(spark, "raw_order_items")).schema
+
+    def update(arrived: Arrived) -> None:
+        replace_parts(per_order(arrived.table("raw_orders"), arrived.table("raw_order_items")), orders_path, "bucket", arrived.buckets)
+        orders = read_parts(spark, orders_path, order_kind).withColumn("month", month)
+        months = part_values(arrived.touched(orders), "month")
+        if months:
+            days = reports.daily_revenue(orders.where(among("month", months)))
+            replace_parts(days.withColumn("month", month), days_path, "month", months)
 
+    follow_orders(spark, raw_dir, ("raw_orders", "raw_order_items"), f"{target}/arrived", _checkpoint(target, "revenue_by_day"), update, max_files, buckets)
+    day_kind = reports.daily_revenue(spark.createDataFrame([], order_kind)).withColumn("month", month).schema
+    return read_parts(spark, days_path, day_kind).drop("month")
 
-def sales_rows_into(spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None) -> DataFrame:
-    """Maintain the item-level sales fact as orders, items, payments and reviews arrive.
 
-    Whenever an event changes a known order that has items, the per-order
-    state emits the order's complete current rows; each batch appends them,
-    with the product category from the fixed product tables, to a
-    changelog, and readers keep each order's rows from its latest batch.
+def seller_reliability_into(
+    spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None, buckets: int = BUCKETS,
+) -> DataFrame:
+    """Keep the reliability of each seller in the table ``seller_reliability``, while orders, items and reviews arrive.
+
+    The table ``seller_orders`` lies in between; sellers are computed anew from it if their bucket has a seller of an
+    order that changed.
     """
-    log = f"{target_dir.rstrip('/')}/sales_changelog"
-    events = _events(spark, raw_dir, STREAMED_TABLES, max_files)
-    rows = events.groupBy("order_id").applyInPandasWithState(
-        order_steps.sales_step, order_steps.SALES_OUTPUT, order_steps.SALES_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    products = core.core_products(read_raw(spark, raw_dir, "raw_products"),
-                                  read_raw(spark, raw_dir, "raw_category_translation"))
-    categories = products.select(F.col("product_id").alias("_p_id"), "category_en")
+    target = target_dir.rstrip("/")
+    orders_path, sellers_path = f"{target}/seller_orders", f"{target}/seller_reliability"
+    tables = ("raw_order_items", "raw_orders", "raw_reviews")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(categories, batch["product_id"] == categories["_p_id"], "left").drop("_p_id")
-        price = _money_from_cents("price_cents", "decimal(18,2)")
-        freight = _money_from_cents("freight_cents", "decimal(18,2)")
-        write_batch(joined.select(
-            "order_id", "customer_id", F.to_date("purchase_date").alias("purchase_date"), "purchase_year",
-            "purchase_month", "order_item_id", "product_id", "category_en", "seller_id",
-            price.alias("price"), freight.alias("freight_value"), (price + freight).alias("gross_item_value"),
-            _money_from_cents("payment_cents", "decimal(28,2)").alias("payment_total"), "payment_types",
-            "max_installments", "leadtime_days", "delivery_delay_days", "review_score",
-        ), log, batch_id)
+    def per_order(raw_items: DataFrame, raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+        orders, reviews = marts.orders_enriched(core.core_orders(raw_orders)), marts.reviews_latest(core.core_reviews(raw_reviews))
+        return sellers.seller_orders(core.core_order_items(raw_items), orders, reviews).withColumn("bucket", bucket_of("order_id", buckets))
 
-    run_available(
-        rows.writeStream.outputMode("append").foreachBatch(write)
-        .option("checkpointLocation", _checkpoint(target_dir, "sales_rows"))
-    )
-    sales_schema = marts.sales(*_empty_sales_inputs(spark)).schema
-    changelog = read_batches(spark, log, sales_schema)
-    return latest_per_key(changelog, ["order_id"]).select(*marts.SALES_COLUMNS)
+    order_kind = per_order(*[_empty(spark, t) for t in tables]).schema
+
+    def update(arrived: Arrived) -> None:
+        replace_parts(per_order(*[arrived.table(t) for t in tables]), orders_path, "bucket", arrived.buckets)
+        rows = read_parts(spark, orders_path, order_kind).withColumn("bucket", bucket_of("seller_id", buckets))
+        changed = part_values(arrived.touched(rows), "bucket")
+        if changed:
+            found = sellers.seller_reliability(rows.where(among("bucket", changed)))
+            replace_parts(found.withColumn("bucket", bucket_of("seller_id", buckets)), sellers_path, "bucket", changed)
+
+    follow_orders(spark, raw_dir, tables, f"{target}/arrived", _checkpoint(target, "reliability_of_sellers"), update, max_files, buckets)
+    seller_kind = sellers.seller_reliability(spark.createDataFrame([], order_kind)).withColumn("bucket", F.lit(0)).schema
+    return read_parts(spark, sellers_path, seller_kind).drop("bucket")
 
 
-def _empty_sales_inputs(spark: SparkSession):
-    empty = {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in RAW_SCHEMAS}
-    oe = marts.orders_enriched(core.core_orders(empty["raw_orders"]))
-    items = core.core_order_items(empty["raw_order_items"])
-    prods = core.core_products(empty["raw_products"], empty["raw_category_translation"])
-    pays = marts.payments_by_order(core.core_payments(empty["raw_payments"]))
-    revs = marts.reviews_latest(core.core_reviews(empty["raw_reviews"]))
-    return oe, items, prods, pays, revs
+def sales_rows_into(
+    spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None, buckets: int = BUCKETS,
+) -> DataFrame:
+    """Keep the item-level sales mart in the table ``sales``, while orders, items, payments and reviews arrive.
+
+    Products and their categories come from the fixed tables beside the streams.
+    """
+    target = target_dir.rstrip("/")
+    path = f"{target}/sales"
+    products = core.core_products(read_raw(spark, raw_dir, "raw_products"), read_raw(spark, raw_dir, "raw_category_translation"))
+
+    def rows(table: Callable[[str], DataFrame]) -> DataFrame:
+        found = marts.sales(
+            marts.orders_enriched(core.core_orders(table("raw_orders"))), core.core_order_items(table("raw_order_items")), products,
+            marts.payments_by_order(core.core_payments(table("raw_payments"))), marts.reviews_latest(core.core_reviews(table("raw_reviews"))),
+        )
+        return found.withColumn("bucket", bucket_of("order_id", buckets))
+
+    follow_orders(
+        spark, raw_dir, STREAMED_TABLES, f"{target}/arrived", _checkpoint(target, "sales"),
+        lambda arrived: replace_parts(rows(arrived.table), path, "bucket", arrived.buckets), max_files, buckets,
+    )
+    return read_parts(spark, path, rows(lambda t: _empty(spark, t)).schema).drop("bucket")
 
 
 def seller_scores_into(spark: SparkSession, raw_dir: str, target_dir: str, max_files: int | None = None) -> DataFrame:
@@ -274,9 +225,11 @@ def seller_scores_into(spark: SparkSession, raw_dir: str, target_dir: str, max_f
     tagged = tagged_stream(spark, raw_dir, STREAMED_TABLES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read once for all tables
         for t in STREAMED_TABLES:
             rows = batch.where(F.col("_table") == t).select(*[f.name for f in RAW_SCHEMAS[t]])
             write_batch(rows, stores[t], batch_id)
+        batch.unpersist()
         layers = Layers(spark, raw_dir, raw_overrides=stores)
         replace_table(layers.seller_scores(), scores_path)
 

@@ -94,6 +94,28 @@ def test_stream_resumes_after_stop(spark, data_dir, scratch, name):
     _same(result, _expected(spark, name, str(data_dir / "odd")))
 
 
+@pytest.mark.parametrize("name, table", [("stream_sales_rows", "sales"), ("stream_daily_revenue", "daily_revenue")])
+def test_batch_that_fails_halfway_runs_again(spark, data_dir, scratch, monkeypatch, name, table):
+    """The second batch loses rows of the parts it replaces and stops; its repetition mends them."""
+    source, out, write, calls = scratch / "raw", str(scratch / "out"), streams.replace_parts, []
+    _split_tables(data_dir / "sf0.001", source, 2)
+
+    def fail_once(df, path, column, parts):
+        if path.endswith(table):
+            calls.append(path)
+            if len(calls) == 2:
+                write(df.limit(1), path, column, parts)
+                raise RuntimeError("made up for the test")
+        write(df, path, column, parts)
+
+    monkeypatch.setattr(streams, "replace_parts", fail_once)
+    with pytest.raises(Exception, match="made up for the test"):
+        CASES[name][0](spark, str(source), out, max_files=1)
+    result = CASES[name][0](spark, str(source), out, max_files=1)
+    _same(result, _expected(spark, name, str(data_dir / "sf0.001")))
+    assert spark.read.parquet(f"{out}/{table}").count() == result.count()
+
+
 def _ts(text):
     return dt.datetime.fromisoformat(text)
 
