@@ -416,6 +416,24 @@ FROM seller_orders so JOIN orders_enriched o ON o.order_id = so.order_id
 LEFT JOIN core_customers c ON c.customer_id = o.customer_id
 LEFT JOIN core_sellers s ON s.seller_id = so.seller_id
 WHERE so.delivery_delay_days IS NOT NULL GROUP BY 1, 2"""),
+    "late_delivery_causes": _select(f"{CORE_CTES}, {SELLER_CTES}", """SELECT seller_id, count(*) AS orders_served,
+       count(*) FILTER (WHERE late) AS late_orders, count(*) FILTER (WHERE late AND overdue) AS late_dispatch,
+       count(*) FILTER (WHERE late AND NOT overdue) AS slow_transport, count(*) FILTER (WHERE late AND overdue IS NULL) AS unknown_cause,
+       count(*) FILTER (WHERE late AND overdue) / CAST(count(*) AS DOUBLE) AS late_dispatch_rate
+FROM (SELECT i.seller_id, i.order_id, bool_or(o.delivery_delay_days > 0) AS late, bool_or(o.delivered_carrier_ts > i.shipping_limit_ts) AS overdue
+      FROM core_order_items i JOIN orders_enriched o ON o.order_id = i.order_id GROUP BY ALL) GROUP BY seller_id"""),
+    "seller_record_at_purchase": _select(f"{CORE_CTES}, {SELLER_CTES}", """SELECT seller_id, order_id, order_purchase_ts, count(past) AS past_orders,
+       count(past) FILTER (WHERE delay > 0) / CAST(nullif(count(past), 0) AS DOUBLE) AS past_late_rate,
+       avg(delay) AS past_avg_delay_days, avg(score) AS past_review, delivery_delay_days, review_score
+FROM (SELECT s.seller_id, s.order_id, o.order_purchase_ts, s.delivery_delay_days, s.review_score, p.order_id AS past,
+             CASE WHEN po.delivered_customer_ts < o.order_purchase_ts THEN po.delivery_delay_days END AS delay, r.review_score AS score
+      FROM seller_orders s JOIN orders_enriched o ON o.order_id = s.order_id
+      LEFT JOIN (seller_orders p JOIN orders_enriched po ON po.order_id = p.order_id)
+             ON p.seller_id IS NOT DISTINCT FROM s.seller_id AND po.order_purchase_ts < o.order_purchase_ts
+      LEFT JOIN core_reviews r ON r.order_id = p.order_id AND r.review_answered_ts < o.order_purchase_ts
+      QUALIFY row_number() OVER (PARTITION BY s.seller_id, s.order_id, p.order_id
+                                 ORDER BY r.review_answered_ts DESC NULLS LAST, r.review_id DESC, r.review_score DESC NULLS LAST) = 1)
+GROUP BY ALL"""),
     "customer_rfm": _select(f"{CORE_CTES}, {_customer_rfm_cte()}", "SELECT * FROM customer_rfm"),
     "customer_scores": CUSTOMER_SCORES_SQL,
     "customer_scores_by_person": _customer_scores_sql(

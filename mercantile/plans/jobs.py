@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from mercantile.functions.scoring import score_bands, tier_distribution
-from mercantile.operators import drivers, loyalty, products, quality, reports, sellers
+from mercantile.operators import drivers, loyalty, products, quality, reports, seller_history, sellers
 from mercantile.plans.layers import Layers
 
 
@@ -272,6 +272,18 @@ def late_delivery_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether each seller's late deliveries come from late dispatch or from slow transport."""
+    layers = _layers(spark, raw_dir)
+    return seller_history.late_delivery_causes(layers.core_order_items, layers.orders_enriched)
+
+
+def seller_record_at_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What was known of a seller when each order was placed, to train predictions of late deliveries and bad reviews."""
+    layers = _layers(spark, raw_dir)
+    return seller_history.seller_record_at_purchase(layers.core_order_items, layers.orders_enriched, layers.reviews_latest, layers.core_reviews)
+
+
 def category_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.category_scores(_unordered_product_scores(spark, raw_dir))
 

@@ -9,12 +9,14 @@ every table from the same inputs, so it ends with the same tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercantile.operators import core, quality
 from mercantile.plans.layers import CORE_TABLES, Layers
-from mercantile.sources.raw import RawTables
+from mercantile.sources.raw import RawTables, raw_path
 from mercantile.sources.tables import export_scores, replace_table, table_counts
 
 SCORE_TABLES = ("seller_scores", "product_scores", "customer_scores")
@@ -80,6 +82,37 @@ def full_refresh(spark: SparkSession, raw_dir: str, target_dir: str, export_dir:
     return table_counts(spark, written)
 
 
+#: Tables that hold rows of single orders.
+ORDER_TABLES = ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews", "raw_order_changes", "raw_payment_events")
+
+
+def erase_orders(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:
+    """Write the order tables anew without deleted orders; one row per table with its rows before, erased and kept.
+
+    An order is erased if any of its changes is a 'delete'. These changes themselves stay, so that the next run knows
+    rows of the order that come late. ``target_dir`` must be another folder than ``raw_dir``, which stays as it is.
+    """
+    if target_dir.rstrip("/") == raw_dir.rstrip("/"):
+        raise ValueError("the tables can't be written over those that are read")
+    deletes = F.col("change_type").eqNullSafe("delete")
+    erased = spark.read.parquet(raw_path(raw_dir, "raw_order_changes")).where(deletes).select("order_id").distinct()
+    counts = []
+    for name in ORDER_TABLES:
+        before = spark.read.parquet(raw_path(raw_dir, name))
+        kept = before.join(erased, "order_id", "left_anti").select(before.columns)
+        if name == "raw_order_changes":
+            kept = kept.union(before.where(deletes & F.col("order_id").isNotNull()))
+        after = replace_table(kept, raw_path(target_dir, name))
+        totals = before.agg(F.count(F.lit(1)).alias("rows_before")).join(after.agg(F.count(F.lit(1)).alias("rows_kept")))
+        counts.append(totals.select(F.lit(name).alias("table_name"), "rows_before", (F.col("rows_before") - F.col("rows_kept")).alias("rows_erased"), "rows_kept"))
+    return reduce(DataFrame.union, counts)
+
+
+def erase_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Erase deleted orders, writing into the default folder under the warehouse."""
+    return erase_orders(spark, raw_dir, default_target(spark, "without_erased_orders"))
+
+
 def core_layer_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Core-layer refresh into the default folder under the warehouse."""
     return core_layer_refresh(spark, raw_dir, default_target(spark, "core_layer"))
