@@ -34,6 +34,8 @@ SHARD_TOKENS = 4_000_000
 #: Terms of a document that are looked up at a time, rarest first.
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
+#: Pieces that a task returns at a time; a piece has up to 8 KB of ids.
+BATCH_ROWS = 256
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -171,7 +173,7 @@ def pack_documents(
                 size = min(len(ids) - start, length - position % length)
                 rows.append((keys[at], start, size, len(ids), first + position // length, position % length, ids[start : start + size].astype("<u4").tobytes()))
                 start, position = start + size, position + size
-                if len(rows) == 2000:
+                if len(rows) == BATCH_ROWS:
                     yield batch(rows)
                     rows = []
         if rows:
