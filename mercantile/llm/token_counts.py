@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Entries of the broadcast table.
 FREQUENT = 4_000
+#: Sketches that a task merges.
+MERGED = 256
 #: Pre-tokens that a worker keeps besides; beyond it, the cache starts anew.
 CACHED = 500_000
 #: A space that ends a pre-token; further spaces belong to the next one.
@@ -70,11 +72,15 @@ def _counts(model: bytes) -> PieceCounts:
 def frequent_counts(docs: DataFrame, model: bytes, *, text: str = "text", size: int = FREQUENT) -> dict[str, int]:
     """Token counts of about the ``size`` most frequent pre-tokens of all texts.
 
-    Each task keeps a frequent-items sketch of fixed size; only sketches are merged. The table decides where a
-    count is looked up, never what it is.
+    Each task keeps a frequent-items sketch of fixed size. Only sketches are merged, those of at most ``MERGED`` tasks
+    or groups of tasks at a time. The table decides where a count is looked up, never what it is.
     """
-    words = docs.select(F.explode(F.split(F.col(text), " ")).alias("w")).where("length(w) between 1 and 64")
-    top = words.agg(F.expr(f"approx_top_k(w, {size}, {5 * size})").alias("top")).first()["top"] or []
+    words = docs.select(F.spark_partition_id().alias("part"), F.explode(F.split(F.col(text), " ")).alias("w")).where("length(w) between 1 and 64")
+    merged = lambda rows, how: rows.groupBy(F.floor(F.col("part") / MERGED).alias("part")).agg(F.expr(how).alias("s"))
+    sketches = merged(merged(words, f"approx_top_k_accumulate(w, {5 * size})"), f"approx_top_k_combine(s, {5 * size})")
+    estimate = F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {5 * size}), {size})")
+    last = sketches.groupBy(F.lit(0)).agg(estimate.alias("top")).first()  # no row if there are no words
+    top = last["top"] if last else []
     counts = _counts(model)
     return {row["item"]: counts.of(row["item"]) for row in top}
 
