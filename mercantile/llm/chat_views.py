@@ -5,12 +5,13 @@ assistant and everybody else as a named user, in ChatML. The mask holds the
 character ranges of the assistant's words, the only ones to train on.
 
 Very long conversations are rendered in parts of ``TURNS_PER_PART`` turns, so no
-task holds more than a part; every participant gets a view of each part. Turns
+task holds more than a part; whoever speaks in a part gets a view of it. Turns
 with equal numbers are ordered by speaker and text, turns without a number come
 first. A row that repeats is one turn if it has a conversation id and a turn
 number; without them, equal rows are turns of their own. A missing speaker is
 called ``unknown``, a missing text is empty; rows without a conversation id form
-one conversation. Marks of the format inside a text are broken up by a space.
+one conversation. Marks of the format inside a text or name are broken up by a
+space, and so are lines of a name.
 """
 
 from __future__ import annotations
@@ -62,20 +63,21 @@ def speaker_views(
     narrators: tuple[str, ...] = NARRATORS, turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """One row per conversation, part and participant: conv_id, part, speaker, n_turns, text and mask."""
-    name = F.coalesce(F.col(speaker), F.lit("unknown"))
+    unmarked = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
+    name = F.coalesce(F.regexp_replace(unmarked(F.col(speaker)), r"[\r\n]+", " "), F.lit("unknown"))
     known = F.col(conversation).isNotNull() & F.col(turn).isNotNull()
     rows = chats.select(
         F.col(conversation).alias("conv_id"),
         F.struct(
             F.col(turn).alias("turn"),
             name.alias("speaker"),
-            F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"),
+            unmarked(F.coalesce(F.col(text), F.lit(""))).alias("text"),
             F.when(~known, F.monotonically_increasing_id()).alias("apart"),  # keeps equal rows apart
         ).alias("said"),
     )
     parts = _in_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
-    people = chats.select(F.col(conversation).alias("_conv"), name.alias("speaker")).where(~F.col("speaker").isin(*narrators)).distinct()
-    views = parts.join(people, F.col("conv_id").eqNullSafe(F.col("_conv")))
+    people = F.filter(F.array_distinct(F.transform("said", lambda x: x["speaker"])), lambda p: ~p.isin(*narrators))
+    views = parts.withColumn("speaker", F.explode(people))
 
     def message(said: Column) -> Column:
         role = F.when(said["speaker"].isin(*narrators), "system").when(said["speaker"] == F.col("speaker"), "assistant").otherwise("user")
