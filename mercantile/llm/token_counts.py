@@ -79,7 +79,7 @@ def frequent_counts(docs: DataFrame, model: bytes, *, text: str = "text", size:
     merged = lambda rows, how: rows.groupBy(F.floor(F.col("part") / MERGED).alias("part")).agg(F.expr(how).alias("s"))
     sketches = merged(merged(words, f"approx_top_k_accumulate(w, {5 * size})"), f"approx_top_k_combine(s, {5 * size})")
     estimate = F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {5 * size}), {size})")
-    last = sketches.groupBy(F.lit(0)).agg(estimate.alias("top")).first()  # no row if there are no words
+    last = sketches.groupBy(F.lit("all")).agg(estimate.alias("top")).first()  # no row if there are no words
     top = last["top"] if last else []
     counts = _counts(model)
     return {row["item"]: counts.of(row["item"]) for row in top}
