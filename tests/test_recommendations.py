@@ -45,6 +45,21 @@ def test_recommendations_by_hand(spark):
     assert got == {("ann", 1, "c", 3, "a"), ("cas", 1, "b", 3, "a")}
 
 
+def test_suggestions_move_to_each_person_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        bought = spark.createDataFrame([("ann", "a"), ("bob", "b")], "customer_unique_id string, product_id string")
+        also = spark.createDataFrame([("a", "b", 1)], "product_id string, other_product_id string, shared_customers long")
+        scores = spark.createDataFrame([("r", "RISKY")], "product_id string, product_tier string")
+        plan = recommendations.customer_recommendations(bought, also, scores)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum("Exchange hashpartitioning(customer_unique_id" in line for line in plan.splitlines()) == 1
+
+
 def test_score_history_equals_scores_of_single_months(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     whole = Layers(spark, folder)
