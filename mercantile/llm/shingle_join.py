@@ -40,8 +40,10 @@ PER_CENT = 85
 EXTRA_EVERY = 12
 #: Classes of a block; a task compares two blocks at most.
 BLOCK = 4096
-#: Up to so many keys of one or two numbers are broadcast to pick rows, more are joined by a shuffle.
-BROADCAST_KEYS = 1_000_000
+#: Bits that tell all tasks which rows to pick: 8 MB, however many keys there are.
+FILTER_BITS = 1 << 26
+#: Bits of one row of such a filter.
+PART_BITS = 1 << 15
 
 
 def shingle_sets(texts: list[bytes], shingle: int) -> list[np.ndarray]:
@@ -93,11 +95,18 @@ def _with_company(members: DataFrame, prefixes: DataFrame, per_cent: int) -> Dat
     return shared.join(classes, "k1").where(F.col("shared") > smallest * F.col("copies")).select("first.text_hash", "first.id")
 
 
-def _only(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
-    """The rows whose values in ``columns`` are among ``keys``, without moving the rows if the keys are few."""
-    few = keys.count() <= BROADCAST_KEYS
-    same = [rows[c].eqNullSafe(keys[c]) for c in columns]
-    return rows.join(F.broadcast(keys) if few else keys, same, "left_semi")
+def likely_rows(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """All rows whose values in ``columns`` are among ``keys``, and a few others whose hashes share a bit with a key.
+
+    No row moves, and no machine holds the keys.
+    """
+    place = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    parts = keys.select(F.floor(place / PART_BITS).alias("part"), (place % PART_BITS).alias("bit"))
+    bits = parts.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = place % PART_BITS
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
+    held = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.join(F.broadcast(bits), (F.floor(place / PART_BITS) == F.col("part")) & held, "left_semi")
 
 
 def _adaptive_prefixes(sets: DataFrame, per_cent: int) -> DataFrame:
@@ -114,7 +123,7 @@ def _adaptive_prefixes(sets: DataFrame, per_cent: int) -> DataFrame:
     shared = shared.withColumn("need", need)
     prefix = F.transform(F.slice("s", 1, F.col("sure") + F.col("need") - 1), lambda x: x["t"])
     shared = materialize(shared.select("k1", "sure", "need", prefix.alias("prefix")))
-    return _only(sets, shared.select("k1"), "k1").join(shared, "k1").dropDuplicates(["k1"])
+    return likely_rows(sets, shared.select("k1"), "k1").join(shared, "k1").dropDuplicates(["k1"])
 
 
 def _verify(per_cent: int):
@@ -180,7 +189,7 @@ def near_copy_groups(
     read = _read_sets(rows, shingle, per_cent, whole=False)  # prefixes are cheaper to read again than to keep
     members = materialize(read.drop("tokens"))
     chosen = materialize(_with_company(members.where("n > 0"), read.where("n > 0"), per_cent))
-    sets = materialize(_read_sets(_only(rows, chosen, "text_hash", "id"), shingle, per_cent, whole=True).select("k1", "n", "tokens"))
+    sets = materialize(_read_sets(likely_rows(rows, chosen, "text_hash", "id"), shingle, per_cent, whole=True).select("k1", "n", "tokens"))
     groups = connected_components(link_classes(sets, per_cent, block)).select(F.col("node").alias("k1"), "component")
     linked = members.where("n > 0").join(groups, "k1", "left")
     linked = linked.withColumn("k2", F.when(F.col("component").isNull(), F.col("k2"))).withColumn("k1", F.coalesce("component", "k1"))

@@ -133,6 +133,12 @@ def test_near_copies_equal_all_pairs(spark):
     assert 1 < len(set(root[5:])) < 60
 
 
+def test_likely_rows_hold_all_keys_and_few_others(spark):
+    rows = spark.range(5000).select(F.struct("id").alias("key"), F.when(F.col("id") % 9 > 0, F.col("id")).alias("n"))
+    found = {r["key"]["id"] for r in shingle_join.likely_rows(rows, rows.where("key.id % 50 = 0"), "key", "n").collect()}
+    assert set(range(0, 5000, 50)) <= found and len(found) < 110
+
+
 def test_credentials_and_ownership(spark):
     # Made-up credentials.
     live, copied = "Zx9" + "k3Jq7" * 5, "Ab1" + "c2De3" * 5
