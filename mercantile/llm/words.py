@@ -8,6 +8,7 @@ values is enough to tell separators from word bytes.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Texts are hashed together until their bytes reach this many.
 BLOCK_BYTES = 1 << 18
+#: Words of so many bytes are hashed one by one, as regular patterns of that length can have equal sums of powers.
+LONG_WORD = 256
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -66,7 +69,10 @@ def find_words(texts: list[bytes], separators: np.ndarray = WHITESPACE) -> Words
     sums = np.zeros(len(joined) + 1, dtype=np.uint64)
     np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * up[: len(joined)], out=sums[1:])
     text = np.searchsorted(begins, start, side="right") - 1
-    return Words(mix((sums[end] - sums[start]) * down[start]), text, start - begins[text], end - begins[text])
+    hashes = mix((sums[end] - sums[start]) * down[start])
+    for i in np.flatnonzero(end - start >= LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(joined[start[i] : end[i]], digest_size=8).digest(), "little")
+    return Words(hashes, text, start - begins[text], end - begins[text])
 
 
 def blocks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:

@@ -17,6 +17,7 @@ from mercantile.llm import (
     chat_views, credentials, decontamination, language_id, sequence_packing, shingle_join, target_quality,
     token_counts, token_files, toxicity,
 )
+from mercantile.llm.words import find_words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -133,6 +134,14 @@ def test_near_copies_equal_all_pairs(spark):
     assert 1 < len(set(root[5:])) < 60
 
 
+def test_long_regular_words_differ():
+    """Two made-up words, each the other with a and b exchanged."""
+    word, swap = b"a", bytes.maketrans(b"ab", b"ba")
+    while len(word) < 4096:
+        word += word.translate(swap)
+    assert len(set(find_words([word, word.translate(swap), word.upper()]).hashes.tolist())) == 2
+
+
 def test_likely_rows_hold_all_keys_and_few_others(spark):
     rows = spark.range(5000).select(F.struct("id").alias("key"), F.when(F.col("id") % 9 > 0, F.col("id")).alias("n"))
     found = {r["key"]["id"] for r in shingle_join.likely_rows(rows, rows.where("key.id % 50 = 0"), "key", "n").collect()}
