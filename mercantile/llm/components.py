@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round every node takes the smallest label among its neighbours and then that label's own label, so the
     number of rounds grows with the logarithm of the longest path.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).where("a is not null and b is not null").distinct()
-    both = materialize(both)
+    # Edges are read once: a second reading could bring others, if they are some of many that connect the same nodes.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = materialize(edges.where("a is not null and b is not null").select(F.inline(ways)).distinct())
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")))
     while True:
         near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("_near"))

@@ -150,7 +150,7 @@ def _verify(per_cent: int):
         prefixes, sets = postings(group.column("prefix")), postings(group.column("tokens"))
         root = np.arange(n)
         found: list[tuple[int, int]] = []
-        for x in np.argsort(-need, kind="stable"):
+        for x in np.lexsort((node, -need)):  # whatever order the rows came in, the links are the same
             possible = matches(x, prefixes, n) >= np.minimum(need[x], need)
             possible &= (root != root[x]) & (100 * np.minimum(size, size[x]) >= per_cent * np.maximum(size, size[x]))
             if apart:
@@ -158,7 +158,8 @@ def _verify(per_cent: int):
             if not possible.any():
                 continue
             overlap = matches(x, sets, n)
-            for y in np.flatnonzero(possible & (100 * overlap >= per_cent * (size + size[x] - overlap))):
+            linked = np.flatnonzero(possible & (100 * overlap >= per_cent * (size + size[x] - overlap)))
+            for y in linked[np.argsort(node[linked])]:
                 if root[x] != root[y]:
                     found.append((int(node[x]), int(node[y])))
                     root[root == root[y]] = root[x]

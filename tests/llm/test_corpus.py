@@ -17,6 +17,7 @@ from mercantile.llm import (
     chat_views, credentials, decontamination, language_id, sequence_packing, shingle_join, target_quality,
     token_counts, token_files, toxicity,
 )
+from mercantile.llm.components import connected_components
 from mercantile.llm.words import find_words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -134,6 +135,14 @@ def test_near_copies_equal_all_pairs(spark):
     assert 1 < len(set(root[5:])) < 60
 
 
+def test_components_read_edges_once(spark):
+    """Each reading of these edges turns some of them round."""
+    turned = F.udf(lambda i: random.random() < 0.5, "boolean").asNondeterministic()
+    pairs = spark.range(100).select((F.col("id") * 2).alias("x"), turned("id").alias("t"))
+    edges = pairs.select((F.col("x") + F.col("t").cast("int")).alias("a"), (F.col("x") + (~F.col("t")).cast("int")).alias("b"))
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(i, i - i % 2) for i in range(200)}
+
+
 def test_long_regular_words_differ():
     """Two made-up words, each the other with a and b exchanged."""
     word, swap = b"a", bytes.maketrans(b"ab", b"ba")
